@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from regiondex.constants import ANNUAL_PERIOD
 from regiondex.functions.columns import month_from_name, parse_thousands, strip_space
 
-_VERSION = F.struct("fetched_at", "response_id")
+
+def _version():
+    return F.struct("fetched_at", "response_id")
 
 
 def usable_rows(results: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def latest_snapshots(results: DataFrame) -> DataFrame:
     """
     snap = (usable_rows(results)
             .groupBy("series_id")
-            .agg(F.max_by("data", _VERSION).alias("data"), F.max(_VERSION).alias("v")))
+            .agg(F.max_by("data", _version()).alias("data"), F.max(_version()).alias("v")))
     return snap.select("series_id", "v.fetched_at", "v.response_id", "data")
 
 
