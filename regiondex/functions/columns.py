@@ -30,30 +30,42 @@ def clean_label(col: Column, remove: str | None = None) -> Column:
     return strip_space(out)
 
 
-def parse_decimal(col: Column, precision: int = 38, scale: int = 9) -> Column:
-    """Text with thousands separators and white space to a decimal, else null."""
-    text = F.regexp_replace(strip_space(col), ",", "")
-    return text.try_cast(f"decimal({precision},{scale})")
+def parse_thousands_text(col: Column) -> Column:
+    """A feed value in thousands ("1,200.5") to decimal(18,6), null when unreadable.
+
+    Commas go; the cast itself ignores surrounding white space. decimal(18,6)
+    is long-backed, so aggregates over it stay in fixed-width hash buffers; it
+    holds up to a trillion thousands.
+    """
+    return F.translate(col, ",", "").try_cast("decimal(18,6)")
+
+
+def thousands_to_units(thousands: Column) -> Column:
+    """Thousands to exact units: 1200.5 gives 1200500.000."""
+    return (thousands * F.lit(1000)).cast(JOBS)
 
 
 def parse_thousands(col: Column) -> Column:
     """A feed value in thousands ("1,200.5") to exact units (1200500)."""
-    return (parse_decimal(col) * F.lit(1000)).try_cast(JOBS)
+    return thousands_to_units(parse_thousands_text(col))
+
 
+# Numeric casts ignore surrounding white space themselves, so the parsers
+# below need no trimming step.
 
 def parse_long(col: Column) -> Column:
-    """Trimmed whole-number text to bigint; empty, "N/A" or other text gives null."""
-    return strip_space(col).try_cast("bigint")
+    """Whole-number text to bigint; empty, "N/A" or other text gives null."""
+    return col.try_cast("bigint")
 
 
 def parse_double(col: Column) -> Column:
-    """Trimmed numeric text to double; non-numeric text gives null, NaN too."""
-    value = strip_space(col).try_cast("double")
+    """Numeric text to double; non-numeric text gives null, NaN too."""
+    value = col.try_cast("double")
     return F.when(~F.isnan(value), value)
 
 
 def parse_int(col: Column) -> Column:
-    return strip_space(col).try_cast("int")
+    return col.try_cast("int")
 
 
 def month_number(name: Column) -> Column:

@@ -93,15 +93,20 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], cols: Sequence[str]
 
 def extremes_with_dates(df: DataFrame, keys: str | Sequence[str], value: str,
                         min_name: str = "min_value", max_name: str = "max_value",
-                        min_date: str = "min_date", max_date: str = "max_date") -> DataFrame:
-    """Lowest and highest non-null value per key with dates; earliest date wins ties."""
+                        min_date: str = "min_date", max_date: str = "max_date",
+                        extra: Sequence[Column] = ()) -> DataFrame:
+    """Lowest and highest non-null value per key with dates; earliest date wins ties.
+
+    ``extra`` adds further aggregates over the same rows in the same pass.
+    """
     rows = df.where(F.col(value).isNotNull())
     v = F.col(value)
     return (rows.groupBy(*_keys(keys))
             .agg(F.min(v).alias(min_name),
                  F.min_by("date", F.struct(v, F.col("date"))).alias(min_date),
                  F.max(v).alias(max_name),
-                 F.min_by("date", F.struct(-v, F.col("date"))).alias(max_date)))
+                 F.min_by("date", F.struct(-v, F.col("date"))).alias(max_date),
+                 *extra))
 
 
 def sign_counts(value: Column) -> list[Column]:

@@ -32,8 +32,8 @@ pts_dated AS (
   SELECT series_id, fetched_at, response_id, pos, value_text, make_date(y, m, 1) AS date FROM (
     SELECT series_id, fetched_at, response_id, pos, p.value AS value_text,
            TRY_CAST({_strip('p.year')} AS INTEGER) AS y,
-           list_position({_MONTHS}, {_strip('p.periodName')}) AS m
-    FROM pts WHERE coalesce({_strip('p.period')} <> 'M13', true))
+           list_position({_MONTHS}, p.periodName) AS m
+    FROM pts WHERE coalesce(p.period <> 'M13', true))
   WHERE y BETWEEN 1 AND 9999 AND m BETWEEN 1 AND 12),
 pts_first AS (
   SELECT * FROM (
@@ -367,30 +367,52 @@ SELECT record_id, area_name, area_type, year, month, date, seasonally_adjusted,
 
 COUNTY_LABOR_FORCE = _with(LABOR_CTE) + "SELECT * FROM county"
 
-UNEMPLOYMENT_TREND = _with(LABOR_CTE) + """
-, pairs AS (SELECT DISTINCT region, area_name AS area FROM region_counties),
-rows_ AS (SELECT p.region, c.* FROM county c JOIN pairs p USING (area))
-SELECT region, region AS area, date,
-       100.0 * sum(unemployment) / sum(labor_force) AS unemployment_rate, true AS is_total
-FROM rows_ WHERE unemployment IS NOT NULL AND labor_force IS NOT NULL
-GROUP BY region, date HAVING sum(labor_force) <> 0
-UNION ALL
-SELECT region, area, date, unemployment_rate, false FROM rows_ WHERE unemployment_rate IS NOT NULL"""
-
-EMPLOYED_RESIDENTS_CHANGE = _with(LABOR_CTE) + """
-, emp AS (SELECT area, date, employment FROM county WHERE employment IS NOT NULL),
-cmp AS (
+_TREND = """
+pairs AS (SELECT DISTINCT region, area_name AS area FROM region_counties),
+rows_ AS (SELECT p.region, c.* FROM county c JOIN pairs p USING (area)),
+trend AS (
+  SELECT region, region AS area, date,
+         100.0 * sum(unemployment) / sum(labor_force) AS unemployment_rate, true AS is_total
+  FROM rows_ WHERE unemployment IS NOT NULL AND labor_force IS NOT NULL
+  GROUP BY region, date HAVING sum(labor_force) <> 0
+  UNION ALL
+  SELECT region, area, date, unemployment_rate, false FROM rows_ WHERE unemployment_rate IS NOT NULL)
+"""
+
+UNEMPLOYMENT_TREND = _with(LABOR_CTE, _TREND) + "SELECT region, area, date, unemployment_rate, is_total FROM trend"
+
+UNEMPLOYMENT_SUMMARY = _with(LABOR_CTE, _TREND) + """
+SELECT region, area, is_total, max(date) AS latest_date, arg_max(unemployment_rate, date) AS latest_rate,
+       min(unemployment_rate) AS min_rate, arg_min(date, (unemployment_rate, date)) AS min_date,
+       max(unemployment_rate) AS max_rate, arg_min(date, (-unemployment_rate, date)) AS max_date
+FROM trend GROUP BY region, area, is_total"""
+
+_EMPLOYMENT = """
+emp AS (SELECT area, date, employment FROM county WHERE employment IS NOT NULL),
+ecmp AS (
   SELECT area, max(employment) FILTER (WHERE date = DATE '2020-02-01') AS baseline_value,
          max(date) AS latest_date, arg_max(employment, date) AS latest_value,
          count(*) FILTER (WHERE date = DATE '2020-02-01') AS has_anchor
-  FROM emp GROUP BY area)
-SELECT area,
-       regexp_replace(replace(replace(area, chr(160), ' '), ' County', ''), '^\\s+|\\s+$', '', 'g') AS county,
-       DATE '2020-02-01' AS baseline_date, latest_date, baseline_value, latest_value,
-       latest_value - baseline_value AS net_change,
-       CASE WHEN baseline_value > 0 THEN CAST(latest_value - baseline_value AS DOUBLE)
-            / CAST(baseline_value AS DOUBLE) * 100 END AS pct_change
-FROM cmp WHERE has_anchor > 0"""
+  FROM emp GROUP BY area),
+echange AS (
+  SELECT area,
+         regexp_replace(replace(replace(area, chr(160), ' '), ' County', ''), '^\\s+|\\s+$', '', 'g') AS county,
+         DATE '2020-02-01' AS baseline_date, latest_date, baseline_value, latest_value,
+         latest_value - baseline_value AS net_change,
+         CASE WHEN baseline_value > 0 THEN CAST(latest_value - baseline_value AS DOUBLE)
+              / CAST(baseline_value AS DOUBLE) * 100 END AS pct_change
+  FROM ecmp WHERE has_anchor > 0)
+"""
+
+EMPLOYED_RESIDENTS_CHANGE = _with(LABOR_CTE, _EMPLOYMENT) + """
+SELECT area, county, baseline_date, latest_date, baseline_value, latest_value, net_change, pct_change
+FROM echange"""
+
+EMPLOYED_RESIDENTS_SNAPSHOT = _with(LABOR_CTE, _EMPLOYMENT) + """
+, epairs AS (SELECT DISTINCT region, area_name AS area FROM region_counties)
+SELECT p.region, count(*) AS n_counties, count(*) FILTER (WHERE e.net_change > 0) AS counties_above,
+       avg(e.pct_change) AS mean_pct_change, CAST(sum(e.net_change) AS BIGINT) AS total_net_change
+FROM echange e JOIN epairs p USING (area) GROUP BY p.region"""
 
 LABOR_FEED_AUDIT = """
 SELECT page_id, min(request_offset) AS request_offset, count(*) AS landings,
@@ -398,6 +420,130 @@ SELECT page_id, min(request_offset) AS request_offset, count(*) AS landings,
        coalesce(max(len(result.records)), 0) AS n_records, max(result.total) AS reported_total
 FROM labor_pages GROUP BY page_id"""
 
+PAYROLL_RESPONSE_AUDIT = """
+WITH per_series AS (
+  SELECT response_id, series_id, max(fetched_at) AS fetched_at, max(status) AS status,
+         any_value(data) FILTER (WHERE data IS NOT NULL) AS data
+  FROM payroll_results GROUP BY response_id, series_id),
+stats AS (
+  SELECT response_id, fetched_at, status, data IS NOT NULL AS has_data,
+         series_id IS NOT NULL AND data IS NOT NULL AS has_series,
+         CASE WHEN series_id IS NOT NULL AND data IS NOT NULL THEN len(data) = 0 END AS is_empty,
+         CASE WHEN series_id IS NOT NULL AND data IS NOT NULL
+              THEN len(list_filter(data, lambda x: coalesce(x.period <> 'M13', true))) END AS n_points,
+         CASE WHEN series_id IS NOT NULL AND data IS NOT NULL
+              THEN len(list_filter(data, lambda x: coalesce(x.period <> 'M13', true)
+                   AND TRY_CAST(replace(x.value, ',', '') AS DECIMAL(18,6)) IS NULL)) END AS n_unparsed
+  FROM per_series)
+SELECT response_id, max(fetched_at) AS fetched_at, max(status) AS status, NOT bool_or(has_data) AS failed,
+       count(*) FILTER (WHERE has_series) AS n_series, count(*) FILTER (WHERE is_empty) AS n_empty_series,
+       CAST(coalesce(sum(n_points), 0) AS BIGINT) AS n_points,
+       CAST(coalesce(sum(n_unparsed), 0) AS BIGINT) AS n_unparsed
+FROM stats GROUP BY response_id"""
+
+LABOR_DUPLICATE_REPORT = _with(LABOR_CTE) + """
+, grp AS (
+  SELECT area_name, date, count(*) AS n_records, min(record_id) AS kept_record_id,
+         count(DISTINCT seasonally_adjusted) AS n_adjustments
+  FROM labor GROUP BY area_name, date HAVING count(*) >= 2)
+SELECT g.area_name, g.date, g.n_records, g.kept_record_id, l.seasonally_adjusted AS kept_adjustment,
+       l.status AS kept_status, g.n_adjustments
+FROM grp g JOIN labor l ON l.record_id = g.kept_record_id"""
+
+_CUT = """
+cut AS (
+  SELECT region, date, value, pct_change, date = max(date) OVER (PARTITION BY region) AS is_latest FROM (
+    SELECT * FROM regional_index
+    WHERE date <= (SELECT min(last) FROM (SELECT max(date) AS last FROM regional_index GROUP BY region))))
+"""
+
+RECOVERY_SNAPSHOT = _with(OBSERVATIONS_CTE, TOTALS_CTE, _CUT) + """
+, snap_ AS (
+  SELECT region, max(date) FILTER (WHERE is_latest) AS latest_date,
+         max(value) FILTER (WHERE date = DATE '2020-02-01') AS baseline_value,
+         max(value) FILTER (WHERE is_latest) AS latest_value
+  FROM cut GROUP BY region)
+SELECT region, DATE '2020-02-01' AS baseline_date, latest_date, baseline_value, latest_value,
+       CAST(latest_value - baseline_value AS DECIMAL(20,3)) AS net_change,
+       CASE WHEN baseline_value > 0 THEN CAST(latest_value - baseline_value AS DOUBLE)
+            / CAST(baseline_value AS DOUBLE) * 100 END AS pct_change
+FROM snap_"""
+
+REST_OF_REGION_INDEX = _with(OBSERVATIONS_CTE, TOTALS_CTE) + """
+, nat AS (SELECT date, value FROM regional_index WHERE region = 'United States'),
+rest AS (
+  SELECT r.region, r.date, CAST(n.value - r.value AS DECIMAL(20,3)) AS value
+  FROM regional_index r JOIN nat n USING (date) WHERE r.region <> 'United States'),
+rbase AS (
+  SELECT region, coalesce(min(date) FILTER (WHERE date >= DATE '2020-02-01'), min(date)) AS baseline_date
+  FROM rest GROUP BY region),
+rbased AS (
+  SELECT b.region, b.baseline_date, r.value AS baseline FROM rbase b
+  JOIN rest r ON r.region = b.region AND r.date = b.baseline_date WHERE r.value > 0)
+SELECT r.region, r.date, r.value, b.baseline_date,
+       (CAST(r.value AS DOUBLE) / CAST(b.baseline AS DOUBLE) - 1) * 100 AS pct_change
+FROM rest r JOIN rbased b USING (region)"""
+
+SERIES_CHANGE_SUMMARY = _with(OBSERVATIONS_CTE) + """
+, chg AS (
+  SELECT series_id, date, CAST(value - lag(value) OVER w AS DECIMAL(20,3)) AS change, lag(date) OVER w AS prev
+  FROM observations WINDOW w AS (PARTITION BY series_id ORDER BY date)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS rn
+           FROM chg WHERE prev IS NOT NULL)
+SELECT series_id, max(change) AS max_gain, arg_min(date, (-change, date)) AS max_gain_date,
+       min(change) AS max_loss, arg_min(date, (change, date)) AS max_loss_date,
+       avg(CAST(change AS DOUBLE)) FILTER (WHERE rn <= 6) AS avg_last_6,
+       count(*) FILTER (WHERE change > 0) AS gain_months, count(*) FILTER (WHERE change < 0) AS loss_months,
+       count(*) AS total_months
+FROM ranked GROUP BY series_id"""
+
+_RATIOS = """
+rareas AS (SELECT series_id, area AS region, labor_area FROM catalog WHERE labor_area IS NOT NULL),
+ralatest AS (
+  SELECT a.series_id, a.region, a.labor_area, max(o.date) AS latest
+  FROM observations o JOIN rareas a USING (series_id) GROUP BY a.series_id, a.region, a.labor_area),
+rpts AS (
+  SELECT series_id, region, labor_area, 2019 AS year, make_date(2019, month(latest), 1) AS date FROM ralatest
+  UNION ALL
+  SELECT series_id, region, labor_area, year(latest), latest FROM ralatest),
+rres AS (
+  SELECT area_name, date, employment FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_name, date ORDER BY record_id) AS rr FROM labor) WHERE rr = 1),
+rrows AS (
+  SELECT p.series_id, p.region, p.labor_area, p.year, o.value AS jobs, r.employment AS residents
+  FROM rpts p LEFT JOIN observations o ON o.series_id = p.series_id AND o.date = p.date
+  LEFT JOIN rres r ON r.area_name = p.labor_area AND r.date = p.date),
+rkept AS (
+  SELECT * FROM rrows WHERE series_id IN (
+    SELECT series_id FROM rrows GROUP BY series_id
+    HAVING count(*) FILTER (WHERE jobs IS NOT NULL AND residents > 0) = 2)),
+rpairs AS (SELECT DISTINCT region, area_name FROM region_counties),
+rtot AS (
+  SELECT p.region, k.year, CAST(sum(k.jobs) AS DECIMAL(20,3)) AS jobs, CAST(sum(k.residents) AS BIGINT) AS residents
+  FROM rkept k JOIN rpairs p ON p.area_name = k.labor_area GROUP BY p.region, k.year),
+rtotk AS (
+  SELECT * FROM rtot WHERE region IN (
+    SELECT region FROM rtot GROUP BY region
+    HAVING count(*) = 2 AND count(*) FILTER (WHERE jobs > 0 AND residents > 0) = 2)),
+ratios AS (
+  SELECT region, false AS is_total, year, jobs, residents,
+         CAST(jobs AS DOUBLE) / CAST(residents AS DOUBLE) AS ratio FROM rkept
+  UNION ALL
+  SELECT region, true, year, jobs, residents, CAST(jobs AS DOUBLE) / CAST(residents AS DOUBLE) FROM rtotk)
+"""
+
+JOBS_TO_RESIDENTS_RATIO = _with(OBSERVATIONS_CTE, CATALOG_CTE, LABOR_CTE, _RATIOS) + \
+    "SELECT region, is_total, year, jobs, residents, ratio FROM ratios"
+
+JOBS_RATIO_CHANGE = _with(OBSERVATIONS_CTE, CATALOG_CTE, LABOR_CTE, _RATIOS) + """
+, ch AS (
+  SELECT region, is_total, min(year) AS base_year, max(year) AS latest_year,
+         arg_min(ratio, year) AS base_ratio, arg_max(ratio, year) AS latest_ratio
+  FROM ratios GROUP BY region, is_total)
+SELECT region, is_total, base_year, latest_year, base_ratio, latest_ratio,
+       latest_ratio - base_ratio AS ratio_change, (latest_ratio - base_ratio) / base_ratio * 100 AS pct_change
+FROM ch"""
+
 RENT_CHANGE_RANKING = f"""
 WITH r AS (
   SELECT {_strip("replace(region, chr(160), ' ')")} AS region, last_year * 100 AS pct
@@ -413,11 +559,29 @@ b AS (SELECT county, max(permits_per_100k) AS permits_per_100k FROM r GROUP BY c
 SELECT county, permits_per_100k,
        CAST(row_number() OVER (ORDER BY permits_per_100k DESC, county) AS INTEGER) AS rank FROM b"""
 
-POPULATION_TREND = f"""
-WITH long AS (UNPIVOT (SELECT * FROM population_wide) ON COLUMNS(* EXCLUDE (year)) INTO NAME region VALUE cell),
-cells AS (SELECT region, TRY_CAST({_strip('year')} AS INTEGER) AS year,
-                 replace({_strip('cell')}, ',', '') AS t FROM long)
-SELECT region, year, CAST(t AS BIGINT) AS population FROM cells WHERE regexp_full_match(t, '[+-]?[0-9]+')"""
+_POPULATION = f"""
+plong AS (UNPIVOT (SELECT * FROM population_wide) ON COLUMNS(* EXCLUDE (year)) INTO NAME region VALUE cell),
+pcells AS (SELECT region, TRY_CAST({_strip('year')} AS INTEGER) AS year,
+                  replace({_strip('cell')}, ',', '') AS t FROM plong),
+pop AS (SELECT region, year, CAST(t AS BIGINT) AS population FROM pcells
+        WHERE regexp_full_match(t, '[+-]?[0-9]+'))
+"""
+
+POPULATION_TREND = _with(_POPULATION) + "SELECT region, year, population FROM pop"
+
+POPULATION_CHANGE = _with(_POPULATION) + f"""
+, years AS (SELECT DISTINCT TRY_CAST({_strip('year')} AS INTEGER) AS y FROM population_wide),
+ends AS (
+  SELECT l.latest_year,
+         (SELECT y FROM years WHERE y IS NOT NULL ORDER BY abs(y - (l.latest_year - 5)), y LIMIT 1) AS base_year
+  FROM (SELECT max(y) AS latest_year FROM years) l),
+pc AS (
+  SELECT b.region, e.base_year, e.latest_year, b.population AS base_population,
+         l.population AS latest_population,
+         (CAST(l.population AS DOUBLE) / CAST(b.population AS DOUBLE) - 1) * 100 AS pct_change
+  FROM ends e JOIN pop b ON b.year = e.base_year JOIN pop l ON l.year = e.latest_year AND l.region = b.region
+  WHERE b.population > 0)
+SELECT *, CAST(row_number() OVER (ORDER BY pct_change, region) AS INTEGER) AS rank FROM pc"""
 
 
 def oracle_statements() -> dict[str, str]:
@@ -459,4 +623,14 @@ def oracle_statements() -> dict[str, str]:
         "rent_change_ranking": RENT_CHANGE_RANKING,
         "housing_permit_ranking": HOUSING_PERMIT_RANKING,
         "population_trend": POPULATION_TREND,
+        "population_change": POPULATION_CHANGE,
+        "unemployment_summary": UNEMPLOYMENT_SUMMARY,
+        "employed_residents_snapshot": EMPLOYED_RESIDENTS_SNAPSHOT,
+        "payroll_response_audit": PAYROLL_RESPONSE_AUDIT,
+        "labor_duplicate_report": LABOR_DUPLICATE_REPORT,
+        "recovery_snapshot": RECOVERY_SNAPSHOT,
+        "rest_of_region_index": REST_OF_REGION_INDEX,
+        "series_change_summary": SERIES_CHANGE_SUMMARY,
+        "jobs_to_residents_ratio": JOBS_TO_RESIDENTS_RATIO,
+        "jobs_ratio_change": JOBS_RATIO_CHANGE,
     }

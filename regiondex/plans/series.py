@@ -88,9 +88,8 @@ def latest_per_series(spark: SparkSession, root: str) -> DataFrame:
 def series_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Lowest and highest value of every series since February 2020."""
     obs = observations(tables(spark, root)).where(F.col("date") >= F.lit(ANCHOR))
-    ext = extremes_with_dates(obs, "series_id", "value")
-    counts = obs.groupBy("series_id").agg(F.count("*").alias("n_obs"))
-    return ext.join(counts, "series_id").select(
+    ext = extremes_with_dates(obs, "series_id", "value", extra=[F.count("*").alias("n_obs")])
+    return ext.select(
         "series_id", "min_value", "min_date", "max_value", "max_date", "n_obs")
 
 

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiondex.constants import ANNUAL_PERIOD
-from regiondex.functions.columns import month_from_name, parse_thousands, strip_space
+from regiondex.constants import ANNUAL_PERIOD, MONTH_NAMES
+from regiondex.functions.columns import parse_thousands_text, thousands_to_units
 
 
 def _version():
@@ -41,33 +41,38 @@ def latest_snapshots(results: DataFrame) -> DataFrame:
     return snap.select("series_id", "v.fetched_at", "v.response_id", "data")
 
 
+def point_date(point) -> F.Column:
+    """First day of the point's month, null for annual averages or unreadable names."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), point["periodName"])
+    year = point["year"].try_cast("int")
+    ok = (F.coalesce(point["period"] != ANNUAL_PERIOD, F.lit(True))
+          & (month > 0) & year.between(1, 9999))
+    return F.when(ok, F.make_date(year, month.cast("int"), F.lit(1)))
+
+
 def snapshot_points(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Explode snapshots to one row per series and month, first listed point wins.
 
     Skips annual averages and points whose year or month name does not read.
-    Columns: series_id, date, value_text (raw text of the first point), keep.
+    Columns: series_id, date, thousands (the first point's value, null when it
+    does not parse), keep. All aggregate buffers are fixed-width, so the
+    per-month choice is a hash aggregate.
     """
     points = (snapshots
               .select("series_id", *keep, F.posexplode("data").alias("pos", "p"))
-              .where(F.coalesce(strip_space(F.col("p.period")) != ANNUAL_PERIOD, F.lit(True)))
-              .select("series_id", *keep, "pos",
-                      month_from_name(F.col("p.year"), F.col("p.periodName")).alias("date"),
-                      F.col("p.value").alias("value_text"))
+              .select("series_id", *keep, "pos", point_date(F.col("p")).alias("date"),
+                      parse_thousands_text(F.col("p.value")).alias("thousands"))
               .where(F.col("date").isNotNull()))
     firsts = [F.min_by(c, "pos").alias(c) for c in keep]
     return (points.groupBy("series_id", "date")
-            .agg(F.min_by("value_text", "pos").alias("value_text"), *firsts))
-
-
-def parsed_points(points: DataFrame) -> DataFrame:
-    return points.withColumn("value", parse_thousands(F.col("value_text")))
+            .agg(F.min_by("thousands", "pos").alias("thousands"), *firsts))
 
 
 def observations_from_snapshots(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Exact observations (series_id, date, value, keep) of chosen snapshots."""
-    return (parsed_points(snapshot_points(snapshots, keep))
-            .where(F.col("value").isNotNull())
-            .select("series_id", "date", "value", *keep))
+    return (snapshot_points(snapshots, keep)
+            .where(F.col("thousands").isNotNull())
+            .select("series_id", "date", thousands_to_units(F.col("thousands")).alias("value"), *keep))
 
 
 def ingest_payroll(results: DataFrame) -> DataFrame:
@@ -85,10 +90,10 @@ def unparsed_points_by_series(results: DataFrame) -> DataFrame:
 
     Columns: series_id, n_points, n_unparsed.
     """
-    points = parsed_points(snapshot_points(latest_snapshots(results)))
+    points = snapshot_points(latest_snapshots(results))
     return (points.groupBy("series_id")
             .agg(F.count("*").alias("n_points"),
-                 F.count_if(F.col("value").isNull()).alias("n_unparsed")))
+                 F.count_if(F.col("thousands").isNull()).alias("n_unparsed")))
 
 
 def response_audit(results: DataFrame) -> DataFrame:
@@ -105,8 +110,8 @@ def response_audit(results: DataFrame) -> DataFrame:
                   .agg(F.max("fetched_at").alias("fetched_at"),
                        F.max("status").alias("status"),
                        F.first("data", ignorenulls=True).alias("data")))
-    points = F.filter("data", lambda p: F.coalesce(strip_space(p["period"]) != ANNUAL_PERIOD, F.lit(True)))
-    unparsed = F.filter(points, lambda p: parse_thousands(p["value"]).isNull())
+    points = F.filter("data", lambda p: F.coalesce(p["period"] != ANNUAL_PERIOD, F.lit(True)))
+    unparsed = F.filter(points, lambda p: parse_thousands_text(p["value"]).isNull())
     has_series = F.col("series_id").isNotNull() & F.col("data").isNotNull()
     per_series = per_series.select(
         "response_id", "fetched_at", "status",

@@ -25,11 +25,11 @@ def spark(tmp_path_factory):
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.checkpoint.dir", checkpoints)
                .config("spark.regiondex.publish.dir", str(tmp_path_factory.mktemp("published")))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(checkpoints)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(checkpoints)
     yield session
     session.stop()
 
