@@ -119,16 +119,19 @@ def grouped_integer(value: Column) -> Column:
 
 
 def signed_integer(value: Column) -> Column:
-    """As ``grouped_integer`` with "+" on values >= 0 and "-" on negatives."""
+    """As ``grouped_integer`` with "+" on values >= 0 and "-" on negatives.
+
+    The sign is the value's own, so -0.4 reads "-0" as a signed format would.
+    """
     rounded = F.bround(value.cast("decimal(38,3)"), 0)
-    sign = F.when(rounded >= 0, F.lit("+")).otherwise(F.lit("-"))
+    sign = F.when(value >= 0, F.lit("+")).otherwise(F.lit("-"))
     return F.when(value.isNotNull(), F.concat(sign, F.format_number(F.abs(rounded), 0)))
 
 
 def signed_percent(value: Column) -> Column:
     """One decimal, half to even, leading sign and trailing "%"; null gives "n/a"."""
     rounded = F.bround(value, 1)
-    sign = F.when(rounded >= 0, F.lit("+")).otherwise(F.lit("-"))
+    sign = F.when(value >= 0, F.lit("+")).otherwise(F.lit("-"))
     text = F.concat(sign, F.format_number(F.abs(rounded), 1), F.lit("%"))
     return F.when(value.isNull(), F.lit("n/a")).otherwise(text)
 

@@ -127,16 +127,21 @@ def last_n_mean(df: DataFrame, keys: str | Sequence[str], value: str, n: int = 6
 
 
 def change_summary(changes: DataFrame, keys: str | Sequence[str], value: str, n_recent: int = 6) -> DataFrame:
-    """Largest gain and loss with dates, recent mean and sign counts per key."""
+    """Largest gain and loss with dates, recent mean and sign counts per key.
+
+    One window numbers each key's rows from the latest, and one aggregate over
+    the same key partitioning computes everything else.
+    """
     v = F.col(value)
-    agg = (changes.groupBy(*_keys(keys))
-           .agg(F.max(v).alias("max_gain"),
-                F.min_by("date", F.struct(-v, F.col("date"))).alias("max_gain_date"),
-                F.min(v).alias("max_loss"),
-                F.min_by("date", F.struct(v, F.col("date"))).alias("max_loss_date"),
-                *sign_counts(v)))
-    recent = last_n_mean(changes, keys, value, n_recent, out="avg_last_6")
-    return agg.join(recent, _keys(keys), "left")
+    recent = Window.partitionBy(*_keys(keys)).orderBy(F.col("date").desc())
+    ranked = changes.withColumn("_rn", F.row_number().over(recent))
+    return (ranked.groupBy(*_keys(keys))
+            .agg(F.max(v).alias("max_gain"),
+                 F.min_by("date", F.struct(-v, F.col("date"))).alias("max_gain_date"),
+                 F.min(v).alias("max_loss"),
+                 F.min_by("date", F.struct(v, F.col("date"))).alias("max_loss_date"),
+                 F.avg(F.when(F.col("_rn") <= n_recent, v.cast("double"))).alias("avg_last_6"),
+                 *sign_counts(v)))
 
 
 def apply_overrides(df: DataFrame, overrides: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
