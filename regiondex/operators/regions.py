@@ -70,11 +70,9 @@ def align_latest_common(df: DataFrame, key: str, drivers: DataFrame | None = Non
     """Cut every key at the earliest of the keys' last dates.
 
     ``drivers`` (one column ``key``) limits which keys set the cutoff; all by
-    default. The cutoff is a one-row aggregate joined back by broadcast.
+    default. The cutoff is a scalar subquery, evaluated once.
     """
     last = df.groupBy(key).agg(F.max("date").alias("_last"))
     if drivers is not None:
         last = last.join(drivers.select(key).distinct(), key, "left_semi")
-    cutoff = last.agg(F.min("_last").alias("_cutoff"))
-    return (df.join(F.broadcast(cutoff), F.col("date") <= F.col("_cutoff"))
-            .drop("_cutoff"))
+    return df.where(F.col("date") <= last.agg(F.min("_last")).scalar())

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from regiondex.plans.common import catalog, labor_records, observations, tables
 from regiondex.sources.catalog import distinct_members
-from regiondex.sources.labor import page_audit
-from regiondex.sources.payroll import response_audit, usable_rows
+from regiondex.sources.labor import page_audit, quarantined_records
+from regiondex.sources.payroll import response_audit, unparsed_points_by_series, usable_rows
 
 
 def coverage_of_catalog(cat: DataFrame, results: DataFrame, obs: DataFrame) -> DataFrame:
@@ -93,3 +93,13 @@ def region_member_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Region members contributing no observations."""
     t = tables(spark, root)
     return coverage_of_members(t.region_members, catalog(t), t.payroll_results, observations(t))
+
+
+def payroll_unparsed_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per series snapshot: months listed and months dropped for an unreadable value."""
+    return unparsed_points_by_series(tables(spark, root).payroll_results)
+
+
+def labor_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Labour-force records set aside because their month does not read."""
+    return quarantined_records(tables(spark, root).labor_pages)

@@ -558,6 +558,23 @@ WITH r AS (
 b AS (SELECT county, max(permits_per_100k) AS permits_per_100k FROM r GROUP BY county)
 SELECT county, permits_per_100k,
        CAST(row_number() OVER (ORDER BY permits_per_100k DESC, county) AS INTEGER) AS rank FROM b"""
+RENT_CHANGE_SINCE_COVID_RANKING = RENT_CHANGE_RANKING.replace("last_year", "post_covid")
+
+RECENT_HOUSING_PERMIT_RANKING = HOUSING_PERMIT_RANKING.replace("permits_2018_2024", "permits_2023_2024")
+
+PAYROLL_UNPARSED_POINTS = _with(OBSERVATIONS_CTE) + """
+SELECT series_id, count(*) AS n_points,
+       count(*) FILTER (WHERE TRY_CAST(replace(value_text, ',', '') AS DECIMAL(18,6)) IS NULL) AS n_unparsed
+FROM pts_first GROUP BY series_id"""
+
+LABOR_QUARANTINE = _with(LABOR_CTE) + """
+, lraw AS (SELECT r._id AS record_id, any_value(r.Date_Numeric) AS date_text FROM lrec GROUP BY r._id),
+lbad AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id) AS q FROM ltyped) WHERE q = 1
+         AND date IS NULL)
+SELECT b.record_id, b.area_name, b.area_type, b.year, b.month, b.seasonally_adjusted, b.status, b.labor_force,
+       b.employment, b.unemployment, b.unemployment_rate, b.benchmark, r.date_text
+FROM lbad b JOIN lraw r USING (record_id)"""
+
 
 _POPULATION = f"""
 plong AS (UNPIVOT (SELECT * FROM population_wide) ON COLUMNS(* EXCLUDE (year)) INTO NAME region VALUE cell),
@@ -633,4 +650,8 @@ def oracle_statements() -> dict[str, str]:
         "series_change_summary": SERIES_CHANGE_SUMMARY,
         "jobs_to_residents_ratio": JOBS_TO_RESIDENTS_RATIO,
         "jobs_ratio_change": JOBS_RATIO_CHANGE,
+        "rent_change_since_covid_ranking": RENT_CHANGE_SINCE_COVID_RANKING,
+        "recent_housing_permit_ranking": RECENT_HOUSING_PERMIT_RANKING,
+        "payroll_unparsed_points": PAYROLL_UNPARSED_POINTS,
+        "labor_quarantine": LABOR_QUARANTINE,
     }

@@ -40,9 +40,9 @@ def totals_with_expected(obs: DataFrame, members: DataFrame) -> DataFrame:
 
 def cut_to_common_month(index: DataFrame) -> DataFrame:
     """Cut all regions at the earliest of their last months; mark each last row."""
-    last = index.groupBy("region").agg(F.max("date").alias("_last"))
-    cutoff = last.agg(F.min("_last").alias("_cutoff"))
-    cut = index.join(F.broadcast(cutoff), F.col("date") <= F.col("_cutoff")).drop("_cutoff")
+    # The cutoff is a scalar subquery: evaluated once, then a plain filter.
+    cutoff = index.groupBy("region").agg(F.max("date").alias("_last")).agg(F.min("_last")).scalar()
+    cut = index.where(F.col("date") <= cutoff)
     w = Window.partitionBy("region")
     return (cut.withColumn("is_latest", F.col("date") == F.max("date").over(w))
             .select("region", "date", "value", "pct_change", "is_latest"))
