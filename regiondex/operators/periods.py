@@ -88,17 +88,34 @@ def derive_category(sums: DataFrame, keys: Sequence[str], category: str = "indus
                     name: str = DERIVED_NAME, value: str = "value") -> DataFrame:
     """Add parent minus child where both have a sum on a date; drop the parent.
 
-    The child stays. Adds ``is_derived`` (true only on derived rows).
+    The child stays. Adds ``is_derived`` (true only on derived rows). Written
+    as a window over (keys, date), which holds one row per category, so the
+    parent row turns into the derived row in place: no self-join, no union.
     """
-    on = [*keys, "date"]
-    p = sums.where(F.col(category) == parent).select(*on, F.col(value).alias("_p"))
-    c = sums.where(F.col(category) == child).select(*on, F.col(value).alias("_c"))
-    derived = (p.join(c, on)
-               .select(*on, F.lit(name).alias(category), as_jobs(F.col("_p") - F.col("_c")).alias(value),
-                       F.lit(True).alias("is_derived")))
-    kept = (sums.where(F.col(category) != parent)
-            .withColumn("is_derived", F.lit(False)))
-    return kept.unionByName(derived.select(*kept.columns))
+    w = Window.partitionBy(*keys, "date")
+    child_value = F.max(F.when(F.col(category) == child, F.col(value))).over(w)
+    is_parent = F.col(category) == parent
+    out = (sums.withColumn("_child", child_value)
+           .where(~is_parent | F.col("_child").isNotNull())
+           .withColumn("is_derived", is_parent)
+           .withColumn(value, F.when(is_parent, as_jobs(F.col(value) - F.col("_child"))).otherwise(F.col(value)))
+           .withColumn(category, F.when(is_parent, F.lit(name)).otherwise(F.col(category)))
+           .drop("_child"))
+    return out
+
+
+def nearest_in_window(date: str, target: F.Column, w: Window, tie: str = "later") -> F.Column:
+    """The date of the window's rows nearest ``target`` in days (an as-of lookup).
+
+    ``target`` must be constant within the window. Ties go to the later date
+    unless ``tie`` is "earlier".
+    """
+    before = F.max(F.when(F.col(date) <= target, F.col(date))).over(w)
+    after = F.min(F.when(F.col(date) >= target, F.col(date))).over(w)
+    d_before, d_after = F.datediff(target, before), F.datediff(after, target)
+    later_wins = (d_after <= d_before) if tie == "later" else (d_after < d_before)
+    return (F.when(before.isNull(), after).when(after.isNull(), before)
+            .when(later_wins, after).otherwise(before))
 
 
 def compare_periods(sums: DataFrame, endpoints: DataFrame, scope: Sequence[str],

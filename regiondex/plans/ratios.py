@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from regiondex.constants import RATIO_BASE_YEAR
 from regiondex.functions.columns import as_jobs
-from regiondex.operators.ranking import stack_tables
 from regiondex.operators.series import dedupe_first
 from regiondex.plans.common import catalog, labor_records, observations, tables
 from regiondex.sources.catalog import distinct_members
@@ -29,46 +28,53 @@ def area_ratios(obs: DataFrame, cat: DataFrame, residents: DataFrame,
                 base_year: int = RATIO_BASE_YEAR) -> DataFrame:
     """Two rows per kept area (base year and latest year, same calendar month).
 
-    Columns: series_id, region, labor_area, year, jobs, residents.
+    The two months are picked from the series' own rows with a window (its
+    latest month and the same month of the base year), so observations are
+    read once. Columns: series_id, region, labor_area, year, jobs, residents.
     """
     areas = cat.where(F.col("labor_area").isNotNull()).select("series_id", F.col("area").alias("region"),
                                                                "labor_area")
-    obs_a = obs.join(areas, "series_id")
-    latest = obs_a.groupBy("series_id", "region", "labor_area").agg(F.max("date").alias("_latest"))
-    points = latest.select(
-        "series_id", "region", "labor_area",
-        F.explode(F.array(
-            F.struct(F.lit(base_year).alias("year"),
-                     F.make_date(F.lit(base_year), F.month("_latest"), F.lit(1)).alias("date")),
-            F.struct(F.year("_latest").alias("year"), F.col("_latest").alias("date")))).alias("_p"))
-    points = points.select("series_id", "region", "labor_area", "_p.year", "_p.date")
-    jobs = obs.select("series_id", "date", F.col("value").alias("jobs"))
+    per_series = Window.partitionBy("series_id")
+    rows = (obs.join(areas, "series_id")
+            .withColumn("_latest", F.max("date").over(per_series))
+            .where((F.col("date") == F.col("_latest"))
+                   | (F.col("date") == F.make_date(F.lit(base_year), F.month("_latest"), F.lit(1))))
+            .select("series_id", "region", "labor_area", "date",
+                    F.when(F.col("date") == F.col("_latest"), F.year("date")).otherwise(F.lit(base_year))
+                    .alias("year"), F.col("value").alias("jobs")))
     res = residents.select(F.col("area_name").alias("labor_area"), "date", F.col("employment").alias("residents"))
-    rows = (points.join(jobs, ["series_id", "date"], "left")
-            .join(res, ["labor_area", "date"], "left"))
+    joined = rows.join(res, ["labor_area", "date"], "left")
     ok = F.col("jobs").isNotNull() & F.col("residents").isNotNull() & (F.col("residents") > 0)
-    w = Window.partitionBy("series_id")
-    return (rows.withColumn("_ok", F.count_if(ok).over(w))
+    return (joined.withColumn("_ok", F.count_if(ok).over(per_series))
             .where(F.col("_ok") == 2)
             .select("series_id", "region", "labor_area", "year", "jobs", "residents"))
 
 
 def jobs_to_residents(kept: DataFrame, counties: DataFrame) -> DataFrame:
-    """Area ratios plus pooled region totals (kept only when all four sums are > 0)."""
-    per_area = kept.select("region", F.lit(False).alias("is_total"), "year", "jobs", "residents")
-    pairs = distinct_members(counties, "area_name").withColumnRenamed("region", "total_region")
-    sums = (kept.join(pairs, kept["labor_area"] == pairs["area_name"])
-            .groupBy("total_region", "year")
+    """Area ratios plus pooled region totals (kept only when all four sums are > 0).
+
+    Each kept row is sent, by one explode, to its own area row and to the
+    total of every region listing its labour-force area; one aggregate then
+    forms both, so the kept rows are computed once.
+    """
+    regions_of = (distinct_members(counties, "area_name")
+                  .groupBy("area_name").agg(F.collect_list("region").alias("_regions")))
+    targets = F.concat(
+        F.array(F.struct(F.col("region").alias("region"), F.lit(False).alias("is_total"))),
+        F.transform(F.coalesce(F.col("_regions"), F.array().cast("array<string>")),
+                    lambda r: F.struct(r.alias("region"), F.lit(True).alias("is_total"))))
+    routed = (kept.join(regions_of, kept["labor_area"] == regions_of["area_name"], "left")
+              .select(F.explode(targets).alias("_t"), "series_id", "year", "jobs", "residents")
+              .select("_t.region", "_t.is_total", "series_id", "year", "jobs", "residents"))
+    sums = (routed.groupBy("region", "is_total", "year")
             .agg(as_jobs(F.sum("jobs")).alias("jobs"), F.sum("residents").alias("residents")))
-    w = Window.partitionBy("total_region")
+    w = Window.partitionBy("region", "is_total")
     positive = (F.col("jobs") > 0) & (F.col("residents") > 0)
-    totals = (sums.withColumn("_n", F.count("*").over(w))
-              .withColumn("_pos", F.count_if(positive).over(w))
-              .where((F.col("_n") == 2) & (F.col("_pos") == 2))
-              .select(F.col("total_region").alias("region"), F.lit(True).alias("is_total"),
-                      "year", "jobs", "residents"))
-    out = stack_tables(per_area, totals)
-    return out.withColumn("ratio", F.col("jobs").cast("double") / F.col("residents").cast("double"))
+    checked = (sums.withColumn("_n", F.count("*").over(w))
+               .withColumn("_pos", F.count_if(positive).over(w))
+               .where(~F.col("is_total") | ((F.col("_n") == 2) & (F.col("_pos") == 2))))
+    return checked.select("region", "is_total", "year", "jobs", "residents",
+                          (F.col("jobs").cast("double") / F.col("residents").cast("double")).alias("ratio"))
 
 
 def ratio_change(ratios: DataFrame) -> DataFrame:

@@ -17,8 +17,7 @@ from regiondex.functions.columns import as_jobs, compact_label, direction, index
 from regiondex.operators.ranking import preview
 from regiondex.operators.regions import (expected_members, member_observations, sum_series_complete,
                                          sum_series_outer)
-from regiondex.operators.series import (apply_overrides, baseline_with_fallback, change_summary,
-                                        period_change, rebase, trailing_window)
+from regiondex.operators.series import apply_overrides, change_summary, period_change, rebase, trailing_window
 from regiondex.plans.common import observations, tables
 
 
@@ -63,18 +62,24 @@ def snapshot_at_latest(cut: DataFrame, anchor: dt.date = ANCHOR) -> DataFrame:
 def rest_of_nation(totals: DataFrame, nation: str = NATION, anchor: dt.date = ANCHOR) -> DataFrame:
     """The nation minus each other region, indexed with the fallback baseline.
 
-    The subtraction is an inner join on date, so both sides stop at the
-    earlier of their last months. Columns: region, date, value,
-    baseline_date, pct_change.
+    Only dates both totals have count, so both stop at the earlier of their
+    last months. A window per date (one row per region) finds the nation's
+    total; windows per region find the baseline. Columns: region, date,
+    value, baseline_date, pct_change.
     """
-    nat = totals.where(F.col("region") == nation).select("date", F.col("value").alias("_nat"))
-    parts = totals.where(F.col("region") != nation).select("region", "date", "value")
-    rest = (parts.join(nat, "date")
+    per_date = Window.partitionBy("date")
+    per_region = Window.partitionBy("region")
+    nat = F.max(F.when(F.col("region") == nation, F.col("value"))).over(per_date)
+    rest = (totals.withColumn("_nat", nat)
+            .where((F.col("region") != nation) & F.col("_nat").isNotNull())
             .select("region", "date", as_jobs(F.col("_nat") - F.col("value")).alias("value")))
-    base = baseline_with_fallback(rest, "region", anchor).where(F.col("baseline") > 0)
-    return (rest.join(base, "region")
+    on_or_after = F.min(F.when(F.col("date") >= F.lit(anchor), F.col("date"))).over(per_region)
+    based = rest.withColumn("baseline_date", F.coalesce(on_or_after, F.min("date").over(per_region)))
+    based = based.withColumn("_base", F.max(F.when(F.col("date") == F.col("baseline_date"), F.col("value")))
+                             .over(per_region))
+    return (based.where(F.col("_base") > 0)
             .select("region", "date", "value", "baseline_date",
-                    index_to(F.col("value"), F.col("baseline")).alias("pct_change")))
+                    index_to(F.col("value"), F.col("_base")).alias("pct_change")))
 
 
 def member_change_sums(obs: DataFrame, members: DataFrame, months: int = 12) -> DataFrame:
