@@ -8,7 +8,7 @@ thousand. The grouped sum aggregates partially on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiondex.functions.columns import as_jobs
@@ -26,6 +26,29 @@ def member_observations(observations: DataFrame, members: DataFrame, value: str
     return observations.select("series_id", "date", value).join(distinct_members(members), "series_id")
 
 
+def totals_and_members(values: DataFrame, members: DataFrame, value: str = "value") -> DataFrame:
+    """Per region and date: sum and counts of the members' rows, plus n_expected.
+
+    n_expected is the number of members with any row at all. Both levels come
+    from one grouping-sets aggregate over the member rows, followed by a
+    window per region over that aggregated result (one row per date and per
+    member), so the values are read once. Columns: region, date, value,
+    n_members (rows that date), n_valued (non-null values that date),
+    n_expected.
+    """
+    grouped = (member_observations(values, members, value)
+               .groupingSets([["region", "date"], ["region", "series_id"]], "region", "date", "series_id")
+               .agg(F.grouping_id().alias("_set"), F.sum(value).alias("_sum"),
+                    F.count("*").alias("_rows"), F.count(value).alias("_valued")))
+    # grouping_id over (region, date, series_id): 1 = per date, 2 = per member.
+    per_region = Window.partitionBy("region")
+    return (grouped.withColumn("n_expected", F.count_if(F.col("_set") == 2).over(per_region).cast("int"))
+            .where(F.col("_set") == 1)
+            .select("region", "date", as_jobs(F.col("_sum")).alias(value),
+                    F.col("_rows").cast("int").alias("n_members"),
+                    F.col("_valued").cast("int").alias("n_valued"), "n_expected"))
+
+
 def sum_series_outer(observations: DataFrame, members: DataFrame, value: str = "value") -> DataFrame:
     """Region total on every date any member reports; a missing member adds 0.
 
@@ -48,13 +71,8 @@ def sum_series_complete(observations: DataFrame, members: DataFrame, value: str
 
     Columns: region, date, value.
     """
-    outer = (member_observations(observations, members, value)
-             .groupBy("region", "date")
-             .agg(as_jobs(F.sum(value)).alias(value),
-                  F.count(value).alias("_n"), F.count("*").alias("_rows")))
-    expected = expected_members(observations, members)
-    return (outer.join(expected, "region")
-            .where((F.col("_n") == F.col("n_expected")) & (F.col("_rows") == F.col("n_expected")))
+    return (totals_and_members(observations, members, value)
+            .where(F.col("n_members") == F.col("n_expected"))
             .select("region", "date", value))
 
 

@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 from regiondex.plans.common import catalog, labor_records, observations, tables
 from regiondex.sources.catalog import distinct_members
 from regiondex.sources.labor import page_audit, quarantined_records
-from regiondex.sources.payroll import response_audit, unparsed_points_by_series, usable_rows
+from regiondex.sources.payroll import latest_snapshots, response_audit, unparsed_points_by_series
+
+
+def arrived_series(results: DataFrame) -> DataFrame:
+    """Series named by at least one row with data (the series that have a snapshot).
+
+    Taken from the same per-series aggregate as ingestion, so a plan that also
+    ingests shares that shuffle.
+    """
+    return latest_snapshots(results).select("series_id")
 
 
 def coverage_of_catalog(cat: DataFrame, results: DataFrame, obs: DataFrame) -> DataFrame:
     """Catalog series that never arrived, or arrived with no usable observation."""
-    arrived = usable_rows(results).select("series_id").distinct().withColumn("_arrived", F.lit(True))
+    arrived = arrived_series(results).withColumn("_arrived", F.lit(True))
     observed = obs.select("series_id").distinct()
     missing = cat.select("series_id", "area", "industry").join(observed, "series_id", "left_anti")
     return (missing.join(arrived, "series_id", "left")
@@ -30,7 +39,7 @@ def coverage_of_members(members: DataFrame, cat: DataFrame, results: DataFrame,
     observed = obs.select("series_id").distinct()
     silent = distinct_members(members).join(observed, "series_id", "left_anti")
     in_cat = cat.select("series_id").withColumn("in_catalog", F.lit(True))
-    arrived = usable_rows(results).select("series_id").distinct().withColumn("arrived", F.lit(True))
+    arrived = arrived_series(results).withColumn("arrived", F.lit(True))
     return (silent.join(in_cat, "series_id", "left").join(arrived, "series_id", "left")
             .select("region", "series_id",
                     F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),

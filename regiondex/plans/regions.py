@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from regiondex.constants import ANCHOR, NATION
 from regiondex.functions.columns import as_jobs, compact_label, direction, index_to, pct_of
 from regiondex.operators.ranking import preview
-from regiondex.operators.regions import (expected_members, member_observations, sum_series_complete,
-                                         sum_series_outer)
+from regiondex.operators.regions import sum_series_complete, sum_series_outer, totals_and_members
 from regiondex.operators.series import apply_overrides, change_summary, period_change, rebase, trailing_window
 from regiondex.plans.common import observations, tables
 
@@ -32,9 +31,7 @@ def regional_index(obs: DataFrame, members: DataFrame, anchor: dt.date = ANCHOR)
 
 def totals_with_expected(obs: DataFrame, members: DataFrame) -> DataFrame:
     """Outer region totals with the number of members that have any data."""
-    return (sum_series_outer(obs, members)
-            .join(expected_members(obs, members), "region")
-            .select("region", "date", "value", "n_members", "n_expected"))
+    return totals_and_members(obs, members).select("region", "date", "value", "n_members", "n_expected")
 
 
 def cut_to_common_month(index: DataFrame) -> DataFrame:
@@ -86,16 +83,14 @@ def member_change_sums(obs: DataFrame, members: DataFrame, months: int = 12) ->
     """Difference each member series, then sum on months all members report.
 
     Columns: region, date, monthly_change; only the last ``months`` calendar
-    months up to each region's latest kept month.
+    months up to each region's latest kept month. A member's first month has
+    no change; it still counts as a member with observations.
     """
-    changes = period_change(obs, "series_id").select("series_id", "date", F.col("change").alias("value"))
-    summed = (member_observations(changes, members)
-              .groupBy("region", "date")
-              .agg(as_jobs(F.sum("value")).alias("monthly_change"), F.count("*").alias("_n")))
-    expected = expected_members(obs, members)
-    kept = (summed.join(expected, "region")
-            .where(F.col("_n") == F.col("n_expected"))
-            .select("region", "date", "monthly_change"))
+    changes = (period_change(obs, "series_id", drop_first=False)
+               .select("series_id", "date", F.col("change").alias("value")))
+    kept = (totals_and_members(changes, members)
+            .where(F.col("n_valued") == F.col("n_expected"))
+            .select("region", "date", F.col("value").alias("monthly_change")))
     return trailing_window(kept, "region", months)
 
 
