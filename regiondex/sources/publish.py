@@ -59,16 +59,20 @@ def is_committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_published(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_published(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   validate: bool = True) -> DataFrame | None:
     """The committed Parquet table at ``path``, or None when absent or unreadable.
 
     With ``schema``, a table whose columns or types differ counts as unreadable.
+    ``validate`` reads every file footer (a metadata-only count) to catch
+    damaged files; a writer reading back its own table can skip that.
     """
     if not is_committed(spark, path):
         return None
     try:
         df = spark.read.parquet(path)
-        df.count()
+        if validate:
+            df.count()
     except Exception:
         return None
     if schema is not None and [(f.name, f.dataType) for f in df.schema] != [(f.name, f.dataType) for f in schema]:
@@ -131,23 +135,34 @@ def read_manifest(spark: SparkSession, root: str) -> list[dict]:
     return [r.asDict() for r in df.collect()] if df is not None else []
 
 
-def write_version(spark: SparkSession, root: str, at: dt.datetime) -> str:
-    """Write the one-row build version: epoch seconds and ISO UTC time."""
+VERSION_SCHEMA = "last_updated_unix long, last_updated_utc string, source string"
+
+
+def write_version(spark: SparkSession, root: str, at: dt.datetime, source: str | None = None) -> str:
+    """Write the one-row build version: epoch seconds, ISO UTC time and the input folder."""
     at_utc = at.astimezone(dt.timezone.utc)
     path = f"{root}/version.json"
-    row = [(int(at_utc.timestamp()), at_utc.strftime("%Y-%m-%dT%H:%M:%SZ"))]
-    (spark.createDataFrame(row, "last_updated_unix long, last_updated_utc string")
-     .coalesce(1).write.mode("overwrite").json(path))
+    row = [(int(at_utc.timestamp()), at_utc.strftime("%Y-%m-%dT%H:%M:%SZ"), source)]
+    spark.createDataFrame(row, VERSION_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
     return path
 
 
+def published_source(spark: SparkSession, root: str) -> str | None:
+    """The input folder of the last build published under ``root``, if recorded."""
+    path = f"{root}/version.json"
+    if not is_committed(spark, path):
+        return None
+    row = spark.read.schema(VERSION_SCHEMA).json(path).first()
+    return row["source"] if row else None
+
+
 def read_version(spark: SparkSession, root: str, tz: str = "UTC") -> str:
     """Build time shown in zone ``tz`` ("yyyy-MM-dd HH:mm zzz"), or "Unknown"."""
     path = f"{root}/version.json"
     if not is_committed(spark, path):
         return "Unknown"
     try:
-        row = (spark.read.schema("last_updated_unix long, last_updated_utc string").json(path)
+        row = (spark.read.schema(VERSION_SCHEMA).json(path)
                .select(F.date_format(F.from_utc_timestamp(F.timestamp_seconds("last_updated_unix"), tz),
                                      "yyyy-MM-dd HH:mm").alias("t")).first())
     except Exception:
@@ -157,7 +172,7 @@ def read_version(spark: SparkSession, root: str, tz: str = "UTC") -> str:
 
 def publish_tables(spark: SparkSession, root: str,
                    builders: Mapping[str, tuple[Callable[[], DataFrame], str]],
-                   at: dt.datetime) -> DataFrame:
+                   at: dt.datetime, source: str | None = None) -> DataFrame:
     """Publish each table as Parquet and CSV, then the manifest and the version.
 
     ``builders`` maps a table name to (build function, description). A table
@@ -192,7 +207,7 @@ def publish_tables(spark: SparkSession, root: str,
                                      MANIFEST_SCHEMA)
     write_parquet(manifest.coalesce(1), f"{root}/manifest.parquet")
     write_csv(manifest.coalesce(1), f"{root}/manifest.csv")
-    write_version(spark, root, at)
+    write_version(spark, root, at, source)
     return spark.read.parquet(f"{root}/manifest.parquet")
 
 

@@ -68,8 +68,8 @@ class PayrollUpsert:
         spark = batch.sparkSession
         snaps = latest_snapshots(batch).checkpoint(eager=True)
         _write_log(snaps, self.log_path, batch_id)
-        table = read_published(spark, self.table_path)
-        versions = read_published(spark, self.versions_path)
+        table = read_published(spark, self.table_path, validate=False)
+        versions = read_published(spark, self.versions_path, validate=False)
         if table is None or versions is None:
             if batch_id > 0 or table is not None or versions is not None:
                 table, versions = self._rebuild(spark)
@@ -109,7 +109,7 @@ class LaborUpsert:
         good = typed.where(F.col("date").isNotNull()).select(*RECORD_COLUMNS)
         _write_log(good, self.log_path, batch_id)
         _write_log(bad, self.quarantine_path, batch_id)
-        table = read_published(spark, self.table_path)
+        table = read_published(spark, self.table_path, validate=False)
         if table is None:
             if batch_id > 0:
                 rebuilt = one_per_record(_read_log(spark, self.log_path)).select(*RECORD_COLUMNS)
