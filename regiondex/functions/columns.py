@@ -136,6 +136,34 @@ def signed_percent(value: Column) -> Column:
     return F.when(value.isNull(), F.lit("n/a")).otherwise(text)
 
 
+def change_label(value: Column, style: str = "compact") -> Column:
+    """A short K/M label of a job change in one of four styles.
+
+    "compact": half-even rounding, one decimal for M (2,500 gives 2K, 1,250,000
+    gives 1.2M). "truncate": thousands cut toward zero (2,500 gives 2K, -1,900
+    gives -1K). "rounded": round to whole jobs first, then to thousands.
+    "level": always whole thousands ("3k") below a million, else whole "M".
+    """
+    if style == "compact":
+        return compact_label(value)
+    v = value.cast("decimal(38,3)")
+    mag = F.abs(v)
+    if style == "truncate":
+        thousands = F.when(v < 0, F.ceil(v / F.lit(1000))).otherwise(F.floor(v / F.lit(1000)))
+        return (F.when(mag >= 1_000, F.concat(thousands.cast("string"), F.lit("K")))
+                .otherwise(F.bround(v, 0).cast("decimal(38,0)").cast("string")))
+    if style == "rounded":
+        whole = F.bround(v, 0)
+        return (F.when(F.abs(whole) >= 1_000,
+                       F.concat(F.bround(whole / F.lit(1000), 0).cast("decimal(38,0)").cast("string"), F.lit("K")))
+                .otherwise(whole.cast("decimal(38,0)").cast("string")))
+    if style == "level":
+        return (F.when(mag >= 1_000_000,
+                       F.concat(F.bround(v / F.lit(1_000_000), 0).cast("decimal(38,0)").cast("string"), F.lit("M")))
+                .otherwise(F.concat(F.bround(v / F.lit(1000), 0).cast("decimal(38,0)").cast("string"), F.lit("k"))))
+    raise ValueError(f"unknown label style {style!r}")
+
+
 def compact_label(value: Column) -> Column:
     """K/M label: 1.2M, 2K, -2K, 840 (half-even rounding, no plus sign)."""
     v = value.cast("decimal(38,3)")

@@ -8,16 +8,42 @@ step removes copies before the exchange, however many copies one id has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiondex.functions.columns import month_from_numeric, parse_double, parse_int, parse_long
+from regiondex.schemas import LABOR_RECORD
+
+# One landed page document of the labour-force feed.
+PAGE_DOCUMENT = T.StructType([
+    T.StructField("success", T.BooleanType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("result", T.StructType([
+        T.StructField("total", T.LongType()),
+        T.StructField("records", T.ArrayType(LABOR_RECORD)),
+    ])),
+])
 
 RECORD_COLUMNS = ("record_id", "area_name", "area_type", "year", "month", "date",
                   "seasonally_adjusted", "status", "labor_force", "employment",
                   "unemployment", "unemployment_rate", "benchmark")
 
 
+def read_page_files(spark: SparkSession, path: str, page_size: int = 10_000) -> DataFrame:
+    """Read landed JSON page files (one document per file) as labour-force pages.
+
+    page_id is a hash of the file path, fetched_at the file's modification
+    time; request_offset is unknown in a bare document and is left null.
+    """
+    return (spark.read.schema(PAGE_DOCUMENT).option("multiLine", True).json(path)
+            .select(F.xxhash64(F.col("_metadata.file_path")).alias("page_id"),
+                    F.lit(None).cast("bigint").alias("request_offset"),
+                    F.col("_metadata.file_modification_time").alias("fetched_at"),
+                    F.coalesce(F.col("success"), F.col("result").isNotNull()).alias("success"),
+                    "error", "result"))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """Raw records of all pages that have a result (failed pages add nothing)."""
     return (pages.where(F.col("result").isNotNull())

@@ -14,17 +14,62 @@ shuffle already satisfies, so ingestion costs one exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiondex.constants import ANNUAL_PERIOD, MONTH_NAMES
 from regiondex.functions.columns import parse_thousands_text, thousands_to_units
+from regiondex.schemas import PAYROLL_POINT
+
+# One landed response document of the payroll feed, leaves as text.
+RESPONSE_DOCUMENT = T.StructType([
+    T.StructField("status", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("Results", T.StructType([
+        T.StructField("series", T.ArrayType(T.StructType([
+            T.StructField("seriesID", T.StringType()),
+            T.StructField("data", T.ArrayType(PAYROLL_POINT)),
+        ]))),
+    ])),
+])
 
 
 def _version():
     return F.struct("fetched_at", "response_id")
 
 
+def response_rows(documents: DataFrame) -> DataFrame:
+    """Landed response documents to one row per series and response.
+
+    ``documents`` holds response_id, fetched_at, landed_at and ``doc`` (a
+    RESPONSE_DOCUMENT struct). A response without ``Results.series`` gives one
+    row with null series and data (a failed response); an empty series keeps
+    its empty list.
+    """
+    series = F.col("doc.Results.series")
+    return (documents
+            .select("response_id", "fetched_at", "landed_at", F.col("doc.status").alias("status"),
+                    F.col("doc.message").alias("message"),
+                    F.explode_outer(series).alias("s"))
+            .select("response_id", "fetched_at", "landed_at", "status", "message",
+                    F.col("s.seriesID").alias("series_id"), F.col("s.data").alias("data")))
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed JSON response files (one document per file) as payroll rows.
+
+    The response id is a hash of the file path and the fetch time is the
+    file's modification time, both from the reader's file metadata.
+    """
+    docs = (spark.read.schema(RESPONSE_DOCUMENT).option("multiLine", True).json(path)
+            .select(F.struct(*[F.col(f.name) for f in RESPONSE_DOCUMENT]).alias("doc"),
+                    F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+                    F.col("_metadata.file_modification_time").alias("fetched_at"),
+                    F.col("_metadata.file_modification_time").alias("landed_at")))
+    return response_rows(docs)
+
+
 def usable_rows(results: DataFrame) -> DataFrame:
     """Rows that carry a series: non-null data and series_id."""
     return results.where(F.col("data").isNotNull() & F.col("series_id").isNotNull())

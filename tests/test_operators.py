@@ -234,3 +234,28 @@ def test_labels_and_report_text(spark):
         [("1,234,500", "-19,900"), ("2", "+0")]
     month = spark.createDataFrame([(D(2026, 5, 1),)], "d date").select(month_label(F.col("d"))).first()[0]
     assert month == "May 2026"
+
+
+def test_label_styles(spark):
+    from regiondex.functions.columns import change_label
+    df = spark.createDataFrame([(Decimal(v),) for v in ("2500", "-1900", "999.6", "1250000", "840")],
+                               "v decimal(20,3)")
+    got = {style: [r[0] for r in df.select(change_label(F.col("v"), style)).collect()]
+           for style in ("compact", "truncate", "rounded", "level")}
+    assert got["compact"] == ["2K", "-2K", "1000", "1.2M", "840"]
+    assert got["truncate"] == ["2K", "-1K", "1000", "1250K", "840"]
+    assert got["rounded"] == ["2K", "-2K", "1K", "1250K", "840"]
+    assert got["level"] == ["2k", "-2k", "1k", "1M", "1k"]
+
+
+def test_coerce_pivot_and_labels(spark):
+    from regiondex.operators.reshape import attach_labels, coerce_numeric, pivot_periods
+    raw = spark.createDataFrame([("A", "2019", " 1,200 "), ("A", "2024", "1500"), ("B", "2019", "n/a"),
+                                 ("B", "2024", "10")], "region string, year string, v string")
+    clean = coerce_numeric(raw, ["v"])
+    assert clean.count() == 3
+    wide = pivot_periods(clean, ["region"], "year", "v", ["2019", "2024"], base="2019", latest="2024")
+    rows = {r["region"]: (r["2019"], r["2024"], r["change"], r["pct_change"]) for r in wide.collect()}
+    assert rows["A"] == (1200.0, 1500.0, 300.0, 25.0) and rows["B"] == (None, 10.0, None, None)
+    labels = spark.createDataFrame([("A", "Area A")], "name string, label string")
+    assert sorted(r["label"] for r in attach_labels(wide, labels, "region").collect()) == ["Area A", "B"]

@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from regiondex.schemas import LABOR_PAGES, OBSERVATIONS, PAYROLL_RESULTS
 from regiondex.sources.files import conform_columns, read_indicator_csv, unpivot_annual
-from regiondex.sources.labor import ingest_labor
-from regiondex.sources.payroll import ingest_payroll
+from regiondex.sources.labor import ingest_labor, read_page_files
+from regiondex.sources.payroll import ingest_payroll, read_response_files
 from regiondex.sources.publish import (csv_checksum, load_or_build, publish_tables, read_version,
                                        search_manifest, write_csv)
 from regiondex.streaming.upserts import upsert_labor, upsert_payroll
@@ -152,3 +153,34 @@ def test_labor_upsert_matches_ingest_whatever_the_batches(spark, tmp_path):
     expected = ingest_labor(pages)
     assert table.count() == expected.count()
     assert table.exceptAll(expected.select(*table.columns)).count() == 0
+
+
+def test_landed_response_files_flatten_to_payroll_rows(spark, tmp_path):
+    # A made-up response document in the feed's shape, plus a failed one.
+    (tmp_path / "r1.json").write_text(
+        '{"status": "REQUEST_SUCCEEDED", "message": [], "Results": {"series": ['
+        '{"seriesID": "A1", "data": ['
+        '{"year": "2020", "period": "M13", "periodName": "Annual", "value": "1,100.0"},'
+        '{"year": "2020", "period": "M03", "periodName": "March", "value": "-"},'
+        '{"year": "2020", "period": "M02", "periodName": "February", "value": "1,200.5"}]},'
+        '{"seriesID": "A2", "data": []}]}}')
+    (tmp_path / "r2.json").write_text('{"status": "REQUEST_NOT_PROCESSED", "message": ["limit reached"]}')
+    rows = read_response_files(spark, str(tmp_path / "*.json"))
+    assert rows.count() == 3 and rows.where("series_id is null and data is null").count() == 1
+    obs = ingest_payroll(rows)
+    assert [tuple(r) for r in obs.collect()] == [("A1", dt.date(2020, 2, 1), Decimal("1200500.000"))]
+
+
+def test_landed_page_files_read_as_pages(spark, tmp_path):
+    # Made-up labour-force records in the feed's text shape.
+    record = ('{"_id": %d, "Area Name": "Vale County", "Area Type": "County", "Year": "2020", "Month": "May",'
+              ' "Date_Numeric": "%s", "Labor Force": "100", "Employment": "90", "Unemployment": " 10 ",'
+              ' "Unemployment Rate": "N/A"}')
+    (tmp_path / "p1.json").write_text('{"success": true, "result": {"total": 2, "records": [%s, %s]}}'
+                                      % (record % (1, "5/2020"), record % (2, "bad")))
+    (tmp_path / "p2.json").write_text('{"success": false, "error": "timeout"}')
+    pages = read_page_files(spark, str(tmp_path / "*.json"))
+    assert pages.count() == 2
+    rec = ingest_labor(pages).collect()
+    assert [(r["record_id"], r["date"], r["unemployment"], r["unemployment_rate"]) for r in rec] == \
+        [(1, dt.date(2020, 5, 1), 10, None)]
