@@ -5,119 +5,169 @@ a published table from ``foreachBatch``. The stream's checkpoint records which
 files each batch held, so after a stop or a crash the unfinished batch is
 replayed with the same id and the same files, and finished ones are not.
 
-Every batch does three idempotent steps:
-
-1. write what it brings to its own partition of a log (``batch_id=N``),
-   replacing that partition if the batch is replayed;
-2. merge into the materialised table and write it (lineage cut by a reliable
-   checkpoint, so the table can be replaced while being read);
-3. for payroll, record the version of each series' applied snapshot.
-
-The merge rules are order-free: the greatest snapshot version per series
-wins, and a record id is stored once. So arrival order, batch boundaries,
-repeats and restarts do not change the final table. If a crash leaves the
-table uncommitted, the next batch rebuilds it from the log.
+Payroll observations. A new snapshot of a series replaces all its months, so
+the table is bucketed by a hash of series_id and a batch rewrites only the
+buckets its winning snapshots fall in (dynamic partition overwrite); the
+rest of the table is not touched. Each batch first writes its snapshots to a
+log partition of its own, then marks itself started, merges, and marks itself
+committed. A batch found started but not committed was cut off mid-write, so
+the table is rebuilt from the log (the merge rule, newest version per series,
+does not depend on order, so the log alone defines the table).
+
+Labour-force records. A record id is stored once and never replaced, so each
+batch appends only records not stored by earlier batches, into a partition of
+its own (``batch_id=N``); a replay overwrites exactly that partition.
+
+Arrival order, batch boundaries, repeats and restarts therefore do not change
+the final tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from regiondex.schemas import LABOR_PAGES, PAYROLL_RESULTS
-from regiondex.sources.labor import one_per_record, page_records, typed_records, RECORD_COLUMNS
+from regiondex.sources.labor import RECORD_COLUMNS, one_per_record, page_records, typed_records
 from regiondex.sources.payroll import latest_snapshots, observations_from_snapshots
-from regiondex.sources.publish import read_published, write_parquet
+from regiondex.sources.publish import is_committed
+
+# Buckets of the payroll table: a batch rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 64
+
+_TABLE = "series_id string, date date, value decimal(20,3), fetched_at timestamp, response_id bigint, bucket int"
+_VERSIONS = "series_id string, fetched_at timestamp, response_id bigint, bucket int"
 
 
 def _version():
     return F.struct("fetched_at", "response_id")
 
 
-def _write_log(batch: DataFrame, log_path: str, batch_id: int) -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(log_path))
+def _write_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace only the partitions of ``column`` present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
 
+def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A partitioned table written by earlier batches, or None before the first.
+
+    Dynamic partition overwrites leave no marker at the table root; batch
+    markers, not the files, say whether a batch finished.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
-def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).drop("batch_id")
+
+def _mark(spark: SparkSession, path: str) -> None:
+    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(path)
 
 
 class PayrollUpsert:
     """Keeps an observations table current from landed payroll responses.
 
-    ``table_path`` holds (series_id, date, value, fetched_at, response_id);
-    ``versions_path`` the applied snapshot version of every series, including
-    series whose applied snapshot is empty; ``log_path`` the winning snapshot
-    of each series per batch.
+    Under ``out``: ``observations`` (series_id, date, value, fetched_at,
+    response_id, bucket), ``series_versions`` (the applied snapshot version of
+    every series, including those whose snapshot is empty), ``snapshot_log``
+    (the newest snapshot of each series per batch) and batch markers.
     """
 
-    def __init__(self, table_path: str, versions_path: str, log_path: str):
-        self.table_path = table_path
-        self.versions_path = versions_path
-        self.log_path = log_path
+    def __init__(self, out: str, buckets: int = DEFAULT_BUCKETS):
+        self.out = out
+        self.buckets = buckets
+        self.table_path = f"{out}/observations"
+        self.versions_path = f"{out}/series_versions"
+        self.log_path = f"{out}/snapshot_log"
+
+    def _marker(self, kind: str, batch_id: int) -> str:
+        return f"{self.out}/_batches/{kind}/batch_id={batch_id}"
 
-    def _rebuild(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        snaps = latest_snapshots(_read_log(spark, self.log_path))
-        versions = snaps.select("series_id", "fetched_at", "response_id")
-        table = observations_from_snapshots(snaps, keep=("fetched_at", "response_id"))
-        return table, versions
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("series_id"), F.lit(self.buckets)).cast("int")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        snaps = latest_snapshots(batch).checkpoint(eager=True)
-        _write_log(snaps, self.log_path, batch_id)
-        table = read_published(spark, self.table_path, validate=False)
-        versions = read_published(spark, self.versions_path, validate=False)
-        if table is None or versions is None:
-            if batch_id > 0 or table is not None or versions is not None:
-                table, versions = self._rebuild(spark)
-                write_parquet(table.checkpoint(eager=True), self.table_path)
-                write_parquet(versions.checkpoint(eager=True), self.versions_path)
-                return
-            table = spark.createDataFrame([], "series_id string, date date, value decimal(20,3), "
-                                              "fetched_at timestamp, response_id bigint")
-            versions = spark.createDataFrame([], "series_id string, fetched_at timestamp, response_id bigint")
+        if is_committed(spark, self._marker("committed", batch_id)):
+            return
+        snaps = latest_snapshots(batch).withColumn("bucket", self._bucket()).checkpoint(eager=True)
+        _write_partitions(snaps.withColumn("batch_id", F.lit(batch_id)), self.log_path, "batch_id")
+        interrupted = is_committed(spark, self._marker("started", batch_id))
+        table = _read_table(spark, self.table_path)
+        versions = _read_table(spark, self.versions_path)
+        _mark(spark, self._marker("started", batch_id))
+        if interrupted or (batch_id > 0 and (table is None or versions is None)):
+            self._rebuild(spark)
+        else:
+            self._merge(spark, snaps, table, versions)
+        _mark(spark, self._marker("committed", batch_id))
+
+    def _rebuild(self, spark: SparkSession) -> None:
+        """Rewrite the table and the versions from every logged snapshot."""
+        logged = spark.read.parquet(self.log_path).drop("batch_id", "bucket")
+        snaps = latest_snapshots(logged).withColumn("bucket", self._bucket()).checkpoint(eager=True)
+        table = observations_from_snapshots(snaps, keep=("fetched_at", "response_id", "bucket"))
+        table.write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
+        (snaps.select("series_id", "fetched_at", "response_id", "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path))
+
+    def _merge(self, spark: SparkSession, snaps: DataFrame, table: DataFrame | None,
+               versions: DataFrame | None) -> None:
+        table = table if table is not None else spark.createDataFrame([], _TABLE)
+        versions = versions if versions is not None else spark.createDataFrame([], _VERSIONS)
         current = versions.select("series_id", _version().alias("_applied"))
         winners = (snaps.join(current, "series_id", "left")
                    .where(F.col("_applied").isNull() | (_version() > F.col("_applied")))
-                   .drop("_applied"))
-        fresh = observations_from_snapshots(winners, keep=("fetched_at", "response_id"))
-        merged = (table.join(winners.select("series_id"), "series_id", "left_anti")
+                   .drop("_applied")
+                   .checkpoint(eager=True))
+        # Only the buckets holding a winner are read and rewritten; the list
+        # has at most one entry per bucket.
+        touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        in_touched = F.col("bucket").isin(touched)
+        fresh = observations_from_snapshots(winners, keep=("fetched_at", "response_id", "bucket"))
+        merged = (table.where(in_touched).join(winners.select("series_id"), "series_id", "left_anti")
                   .unionByName(fresh.select(*table.columns)))
-        new_versions = (versions.join(winners.select("series_id"), "series_id", "left_anti")
+        new_versions = (versions.where(in_touched).join(winners.select("series_id"), "series_id", "left_anti")
                         .unionByName(winners.select(*versions.columns)))
-        # The table goes first: if a crash follows, the replayed batch finds the
-        # same winners against the old versions and rewrites the same table.
-        write_parquet(merged.checkpoint(eager=True), self.table_path)
-        write_parquet(new_versions.checkpoint(eager=True), self.versions_path)
+        # Lineage is cut before writing: the rewritten buckets are being read.
+        merged = merged.checkpoint(eager=True)
+        _write_partitions(merged, self.table_path, "bucket")
+        _write_partitions(new_versions.checkpoint(eager=True), self.versions_path, "bucket")
+        # A bucket whose series all became empty has no rows to overwrite it
+        # with, so its folder is replaced by an empty one.
+        emptied = set(touched) - {r["bucket"] for r in merged.select("bucket").distinct().collect()}
+        for bucket in sorted(emptied):
+            (spark.createDataFrame([], _TABLE).drop("bucket")
+             .write.mode("overwrite").parquet(f"{self.table_path}/bucket={bucket}"))
 
 
 class LaborUpsert:
-    """Keeps the labour-force table current from landed pages, merging on record_id."""
+    """Keeps the labour-force table current from landed pages, merging on record_id.
+
+    Under ``out``: ``labor_force`` partitioned by the batch that first stored
+    each record, and ``labor_quarantine`` (records whose month does not read),
+    also per batch.
+    """
 
-    def __init__(self, table_path: str, quarantine_path: str, log_path: str):
-        self.table_path = table_path
-        self.quarantine_path = quarantine_path
-        self.log_path = log_path
+    def __init__(self, out: str):
+        self.table_path = f"{out}/labor_force"
+        self.quarantine_path = f"{out}/labor_quarantine"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = one_per_record(typed_records(page_records(batch), keep_date_text=True)).checkpoint(eager=True)
-        bad = typed.where(F.col("date").isNull()).drop("date")
+        bad = typed.where(F.col("date").isNull()).drop("date").withColumn("batch_id", F.lit(batch_id))
         good = typed.where(F.col("date").isNotNull()).select(*RECORD_COLUMNS)
-        _write_log(good, self.log_path, batch_id)
-        _write_log(bad, self.quarantine_path, batch_id)
-        table = read_published(spark, self.table_path, validate=False)
-        if table is None:
-            if batch_id > 0:
-                rebuilt = one_per_record(_read_log(spark, self.log_path)).select(*RECORD_COLUMNS)
-                write_parquet(rebuilt.checkpoint(eager=True), self.table_path)
-                return
-            table = good.limit(0)
-        added = good.join(table.select("record_id"), "record_id", "left_anti")
-        write_parquet(table.unionByName(added).checkpoint(eager=True), self.table_path)
+        stored = _read_table(spark, self.table_path)
+        if stored is not None:
+            earlier = stored.where(F.col("batch_id") < batch_id).select("record_id")
+            good = good.join(earlier, "record_id", "left_anti")
+        _write_partitions(good.withColumn("batch_id", F.lit(batch_id)), self.table_path, "batch_id")
+        _write_partitions(bad, self.quarantine_path, "batch_id")
 
 
 def run_upsert(spark: SparkSession, source_path: str, schema, sink, checkpoint_location: str,
@@ -137,18 +187,19 @@ def run_upsert(spark: SparkSession, source_path: str, schema, sink, checkpoint_l
 
 
 def upsert_payroll(spark: SparkSession, landing_path: str, out: str, checkpoint_location: str,
-                   max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                   max_files_per_trigger: int | None = None, available_now: bool = True,
+                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge landed payroll responses into ``out/observations``; returns the table."""
-    sink = PayrollUpsert(f"{out}/observations", f"{out}/series_versions", f"{out}/snapshot_log")
+    sink = PayrollUpsert(out, buckets)
     run_upsert(spark, landing_path, PAYROLL_RESULTS, sink, checkpoint_location,
                max_files_per_trigger, available_now)
-    return spark.read.parquet(sink.table_path)
+    return spark.read.parquet(sink.table_path).drop("bucket")
 
 
 def upsert_labor(spark: SparkSession, landing_path: str, out: str, checkpoint_location: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Merge landed labour-force pages into ``out/labor_force``; returns the table."""
-    sink = LaborUpsert(f"{out}/labor_force", f"{out}/labor_quarantine", f"{out}/labor_log")
+    sink = LaborUpsert(out)
     run_upsert(spark, landing_path, LABOR_PAGES, sink, checkpoint_location,
                max_files_per_trigger, available_now)
-    return spark.read.parquet(sink.table_path)
+    return spark.read.parquet(sink.table_path).select(*RECORD_COLUMNS)

@@ -184,3 +184,35 @@ def test_landed_page_files_read_as_pages(spark, tmp_path):
     rec = ingest_labor(pages).collect()
     assert [(r["record_id"], r["date"], r["unemployment"], r["unemployment_rate"]) for r in rec] == \
         [(1, dt.date(2020, 5, 1), 10, None)]
+
+
+def test_payroll_sink_recovers_from_a_batch_cut_off_mid_write(spark, tmp_path):
+    from regiondex.streaming.upserts import PayrollUpsert, _mark
+    out = str(tmp_path / "out")
+    sink = PayrollUpsert(out, buckets=4)
+    first = _payroll_rows(spark, [(1, T0, "S", [_pt("2021", "May", "1")]), (2, T0, "E", [_pt("2021", "May", "9")])])
+    second = _payroll_rows(spark, [(3, T0 + dt.timedelta(days=1), "S", [_pt("2021", "June", "2")]),
+                                   (4, T0 + dt.timedelta(days=1), "E", [])])
+    sink(first, 0)
+    sink(first, 0)  # a replay of a committed batch changes nothing
+    _mark(spark, sink._marker("started", 1))  # the first attempt of batch 1 stopped after starting
+    sink(second, 1)
+    table = spark.read.parquet(sink.table_path).drop("bucket")
+    expected = ingest_payroll(first.unionByName(second))
+    assert sorted(tuple(r) for r in table.select("series_id", "date", "value").collect()) == \
+        sorted(tuple(r) for r in expected.collect())
+
+
+def test_labor_sink_replay_rewrites_only_its_own_batch(spark, tmp_path):
+    from regiondex.streaming.upserts import LaborUpsert
+    pages = spark.read.schema(LABOR_PAGES).parquet(f"{data_dir('odd')}/labor_pages.parquet")
+    sink = LaborUpsert(str(tmp_path / "out"))
+    one, rest = pages.where("page_id = 1"), pages.where("page_id <> 1")
+    sink(one, 0)
+    sink(rest, 1)
+    sink(rest, 1)  # replayed after a restart
+    sink(one, 2)  # the same page landing again
+    table = spark.read.parquet(sink.table_path).drop("batch_id")
+    expected = ingest_labor(pages)
+    assert table.count() == expected.count()
+    assert table.select(*expected.columns).exceptAll(expected).count() == 0
