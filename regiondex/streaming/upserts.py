@@ -34,7 +34,9 @@ from regiondex.sources.payroll import latest_snapshots, observations_from_snapsh
 from regiondex.sources.publish import is_committed
 
 # Buckets of the payroll table: a batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
+# More buckets make each rewrite smaller; size them so a bucket holds a few
+# hundred megabytes at the expected table size.
+DEFAULT_BUCKETS = 16
 
 _TABLE = "series_id string, date date, value decimal(20,3), fetched_at timestamp, response_id bigint, bucket int"
 _VERSIONS = "series_id string, fetched_at timestamp, response_id bigint, bucket int"
@@ -109,8 +111,8 @@ class PayrollUpsert:
         logged = spark.read.parquet(self.log_path).drop("batch_id", "bucket")
         snaps = latest_snapshots(logged).withColumn("bucket", self._bucket()).checkpoint(eager=True)
         table = observations_from_snapshots(snaps, keep=("fetched_at", "response_id", "bucket"))
-        table.write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
-        (snaps.select("series_id", "fetched_at", "response_id", "bucket")
+        table.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
+        (snaps.select("series_id", "fetched_at", "response_id", "bucket").repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path))
 
     def _merge(self, spark: SparkSession, snaps: DataFrame, table: DataFrame | None,
@@ -134,9 +136,10 @@ class PayrollUpsert:
         new_versions = (versions.where(in_touched).join(winners.select("series_id"), "series_id", "left_anti")
                         .unionByName(winners.select(*versions.columns)))
         # Lineage is cut before writing: the rewritten buckets are being read.
-        merged = merged.checkpoint(eager=True)
+        # One task per bucket writes one file per bucket.
+        merged = merged.repartition("bucket").checkpoint(eager=True)
         _write_partitions(merged, self.table_path, "bucket")
-        _write_partitions(new_versions.checkpoint(eager=True), self.versions_path, "bucket")
+        _write_partitions(new_versions.repartition("bucket").checkpoint(eager=True), self.versions_path, "bucket")
         # A bucket whose series all became empty has no rows to overwrite it
         # with, so its folder is replaced by an empty one.
         emptied = set(touched) - {r["bucket"] for r in merged.select("bucket").distinct().collect()}
