@@ -575,6 +575,39 @@ SELECT b.record_id, b.area_name, b.area_type, b.year, b.month, b.seasonally_adju
        b.employment, b.unemployment, b.unemployment_rate, b.benchmark, r.date_text
 FROM lbad b JOIN lraw r USING (record_id)"""
 
+INDUSTRY_RECOVERY_TIMEFRAMES = _with(OBSERVATIONS_CTE, CATALOG_CTE) + """
+, pool AS (SELECT c.industry, o.date, o.value FROM observations o JOIN catalog c USING (series_id)
+           WHERE c.industry <> 'Total Nonfarm' AND c.area <> 'United States'),
+pdates AS (SELECT DISTINCT date FROM pool),
+tf(timeframe, back) AS (VALUES ('6 Months', 5), ('12 Months', 11), ('18 Months', 17), ('24 Months', 23),
+                               ('36 Months', 35), ('Since COVID-19', NULL)),
+targets AS (
+  SELECT tf.timeframe, l.latest_date,
+         CASE WHEN tf.back IS NULL THEN DATE '2020-02-01'
+              ELSE CAST(l.latest_date - to_months(tf.back) AS DATE) END AS target_date
+  FROM (SELECT max(date) AS latest_date FROM pdates) l, tf),
+pend AS (
+  SELECT t.timeframe, t.latest_date,
+         arg_min(d.date, (abs(date_diff('day', t.target_date, d.date)), -epoch(d.date))) AS baseline_date
+  FROM targets t, pdates d GROUP BY t.timeframe, t.latest_date),
+psums AS (SELECT industry, date, CAST(sum(value) AS DECIMAL(20,3)) AS value FROM pool GROUP BY industry, date),
+pder AS (
+  SELECT industry, date, value FROM psums WHERE industry <> 'Trade, Transportation, and Utilities'
+  UNION ALL
+  SELECT 'Wholesale, Transportation, and Utilities', p.date, CAST(p.value - c.value AS DECIMAL(20,3))
+  FROM psums p JOIN psums c ON p.date = c.date
+  WHERE p.industry = 'Trade, Transportation, and Utilities' AND c.industry = 'Retail Trade'),
+pcmp AS (
+  SELECT e.timeframe, b.industry, e.baseline_date, e.latest_date, b.value AS baseline_value,
+         l.value AS latest_value, CAST(l.value - b.value AS DECIMAL(20,3)) AS net_change,
+         CASE WHEN b.value > 0 THEN CAST(l.value - b.value AS DOUBLE) / CAST(b.value AS DOUBLE) * 100 END
+           AS pct_change
+  FROM pend e JOIN pder b ON b.date = e.baseline_date JOIN pder l ON l.date = e.latest_date
+  AND l.industry = b.industry)
+SELECT timeframe, industry,
+       CAST(row_number() OVER (PARTITION BY timeframe ORDER BY net_change, industry) AS INTEGER) AS rank,
+       baseline_date, latest_date, baseline_value, latest_value, net_change, pct_change FROM pcmp"""
+
 
 _POPULATION = f"""
 plong AS (UNPIVOT (SELECT * FROM population_wide) ON COLUMNS(* EXCLUDE (year)) INTO NAME region VALUE cell),
@@ -654,4 +687,5 @@ def oracle_statements() -> dict[str, str]:
         "recent_housing_permit_ranking": RECENT_HOUSING_PERMIT_RANKING,
         "payroll_unparsed_points": PAYROLL_UNPARSED_POINTS,
         "labor_quarantine": LABOR_QUARANTINE,
+        "industry_recovery_timeframes": INDUSTRY_RECOVERY_TIMEFRAMES,
     }
