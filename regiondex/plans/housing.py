@@ -81,9 +81,8 @@ def population_horizons(wide: DataFrame, horizons=(1, 5, 10), since_year: int =
 def ranked_measure(df: DataFrame, label_col: str, value_col: str, out_label: str, out_value: str,
                    scale: float = 1.0) -> DataFrame:
     """Clean labels, drop null values, keep the greatest per label, rank descending."""
-    rows = (df.select(clean_label(F.col(label_col)).alias(out_label),
-                      (F.col(value_col) * F.lit(scale)).alias(out_value) if scale != 1.0
-                      else F.col(value_col).alias(out_value))
+    value = F.col(value_col) * F.lit(scale) if scale != 1.0 else F.col(value_col)
+    rows = (df.select(clean_label(F.col(label_col)).alias(out_label), value.alias(out_value))
             .where(F.col(out_value).isNotNull()))
     best = rows.groupBy(out_label).agg(F.max(out_value).alias(out_value))
     return rank_by_metric(best, out_value, [out_label], descending=True)
