@@ -435,7 +435,8 @@ stats AS (
               THEN len(list_filter(data, lambda x: coalesce(x.period <> 'M13', true)
                    AND TRY_CAST(replace(x.value, ',', '') AS DECIMAL(18,6)) IS NULL)) END AS n_unparsed
   FROM per_series)
-SELECT response_id, max(fetched_at) AS fetched_at, max(status) AS status, NOT bool_or(has_data) AS failed,
+SELECT response_id, CAST(timezone('UTC', max(fetched_at)) AS TIMESTAMP) AS fetched_at, max(status) AS status,
+       NOT bool_or(has_data) AS failed,
        count(*) FILTER (WHERE has_series) AS n_series, count(*) FILTER (WHERE is_empty) AS n_empty_series,
        CAST(coalesce(sum(n_points), 0) AS BIGINT) AS n_points,
        CAST(coalesce(sum(n_unparsed), 0) AS BIGINT) AS n_unparsed
