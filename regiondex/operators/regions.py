@@ -84,13 +84,13 @@ def residual_series(total: DataFrame, part: DataFrame, keys: list[str], value: s
             .drop("_part"))
 
 
-def align_latest_common(df: DataFrame, key: str, drivers: DataFrame | None = None) -> DataFrame:
+def align_latest_common(df: DataFrame, key: str, cutoff_keys: DataFrame | None = None) -> DataFrame:
     """Cut every key at the earliest of the keys' last dates.
 
-    ``drivers`` (one column ``key``) limits which keys set the cutoff; all by
+    ``cutoff_keys`` (one column ``key``) limits which keys set the cutoff; all by
     default. The cutoff is a scalar subquery, evaluated once.
     """
     last = df.groupBy(key).agg(F.max("date").alias("_last"))
-    if drivers is not None:
-        last = last.join(drivers.select(key).distinct(), key, "left_semi")
+    if cutoff_keys is not None:
+        last = last.join(cutoff_keys.select(key).distinct(), key, "left_semi")
     return df.where(F.col("date") <= last.agg(F.min("_last")).scalar())
