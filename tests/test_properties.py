@@ -122,3 +122,17 @@ def test_compact_labels_match_exact_decimal_rounding(spark):
     df = spark.createDataFrame([(v,) for v in values], "v decimal(20,3)")
     got = [r[0] for r in df.select(compact_label(F.col("v"))).collect()]
     assert got == [_python_label(v) for v in values]
+
+
+def test_window_and_union_endpoint_resolution_agree(spark):
+    from regiondex.operators.periods import expand_timeframes, latest_dates, observed_dates
+    from regiondex.plans.common import catalog, observations, tables
+    from regiondex.plans.industry import ENDPOINT_TIMEFRAMES, area_endpoints
+    t = tables(spark, data_dir("odd"))
+    areas = observations(t).join(catalog(t).select("series_id", "area"), "series_id")
+    dates = observed_dates(areas, ["area"])
+    by_window = area_endpoints(dates, ["area"])
+    targets = expand_timeframes(latest_dates(dates, ["area"]), ENDPOINT_TIMEFRAMES)
+    by_union = nearest_period(dates, targets, ["area"]).select(*by_window.columns)
+    assert by_window.count() == by_union.count() > 0
+    assert by_window.exceptAll(by_union).count() == 0
