@@ -136,3 +136,13 @@ def test_window_and_union_endpoint_resolution_agree(spark):
     by_union = nearest_period(dates, targets, ["area"]).select(*by_window.columns)
     assert by_window.count() == by_union.count() > 0
     assert by_window.exceptAll(by_union).count() == 0
+
+
+def test_five_year_horizon_equals_the_five_year_change(spark):
+    from regiondex.plans import housing
+    root = data_dir("odd")
+    five = (housing.population_change_horizons(spark, root).where(F.col("horizon") == "5 years")
+            .drop("horizon"))
+    single = housing.population_change(spark, root)
+    assert five.count() == single.count() > 0
+    assert five.select(*single.columns).exceptAll(single).count() == 0
