@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution (runtime
 # partition coalescing, skew-join splitting and broadcast conversion from
-# measured shuffle sizes), and the UI off for batch runs.
+# measured shuffle sizes), checkpoint files removed once no longer referenced
+# (publishing and streaming checkpoint every build and batch), and the UI off
+# for batch runs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
