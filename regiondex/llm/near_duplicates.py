@@ -32,7 +32,7 @@ ROWS = 2
 #: Buckets with at most this many open pairs a document are compared pair by pair.
 OPEN_PAIRS = 8
 #: Documents in a block, and shingles that a block's matrix holds at a time.
-BLOCK, COLUMNS = 512, 4096
+BLOCK, COLUMNS = 1024, 4096
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,11 +229,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, side: i
     full = stored(_full_sets(docs, shared.select("doc").distinct(), size), "shingles")
 
     few, many = _open_buckets(shared.withColumn("group", F.col("doc")))
-    rank = F.struct(F.xxhash64("doc").alias("r"), F.col("doc").alias("a"))
-    leaders = many.groupBy("key").agg(F.min(rank).alias("leader"))
-    led = many.join(leaders, "key").where("doc != leader.a").select(
-        F.least("leader.a", "doc").alias("a"), F.greatest("leader.a", "doc").alias("b"))
-    links = cut(_confirmed(_pairs(few).unionByName(led).distinct(), full, threshold))
+    links = cut(_confirmed(_pairs(few).unionByName(_led(many)).distinct(), full, threshold))
     if not many.isEmpty():
         groups = connected_components(links)
         rest = (many.select("key", "doc").join(groups, many.doc == groups.node, "left")
@@ -260,6 +256,15 @@ def _open_buckets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where("few").drop("few"), rows.where("not few").drop("few")
 
 
+def _led(rows: DataFrame) -> DataFrame:
+    """One pair (a, b) for each document: with the bucket leader that it shares most buckets with."""
+    rank = F.struct(F.xxhash64("doc").alias("r"), F.col("doc").alias("doc"))
+    leaders = rows.groupBy("key").agg(F.min(rank)["doc"].alias("leader"))
+    shared = rows.join(leaders, "key").where("doc != leader").groupBy("doc", "leader").agg(F.count("*").alias("n"))
+    best = shared.groupBy("doc").agg(F.max(F.struct("n", "leader"))["leader"].alias("leader"))
+    return best.select(F.least("leader", "doc").alias("a"), F.greatest("leader", "doc").alias("b"))
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) of documents of the same bucket and different groups."""
     other = rows.select("key", F.col("doc").alias("b"), F.col("group").alias("other"))
