@@ -139,7 +139,8 @@ def _written(found: Column, kind: Column, core: Column, surrogate: Column, key:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and their number as n_replaced.
 
-    All other columns and rows stay as they are, repeated rows too. Texts
+    All other columns and rows stay as they are, repeated rows too; an earlier
+    n_replaced is replaced. Texts
     without entities, null and empty ones are unchanged. Text between entities
     is kept to the character.
     """
@@ -155,14 +156,19 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
              .select("digest", "found", _written(*map(F.col, ("found", "kind", "core", "surrogate")), key).alias("new")))
     changes = pairs.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("changes"))
 
-    touched = docs.where(hinted).withColumn("digest", F.sha2("text", 256)).join(changes, "digest", "left")
-    between, places = F.split("text", ANY, -1), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    # The columns of docs are kept in one, so that none of their names matters here.
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    touched = docs.where(hinted).select(F.struct(*columns).alias("row"), F.sha2("text", 256).alias("digest"))
+    touched = touched.join(changes, "digest", "left")
+    old = F.col("row.text")
+    between, places = F.split(old, ANY, -1), F.regexp_extract_all(old, F.lit(ANY), F.lit(0))
     replaced = F.concat(F.transform(places, lambda x: F.element_at("changes", x)), F.array(F.lit("")))
     text = F.array_join(F.zip_with(between, replaced, lambda a, b: F.concat(a, b)), "")
     known = F.col("changes").isNotNull()
-    count = F.when(known, F.size(places)).otherwise(0).cast("long")
-    touched = touched.withColumn("n_replaced", count).withColumn("text", F.when(known, text).otherwise(F.col("text")))
-    return touched.select(*docs.columns, "n_replaced").unionByName(plain)
+    return touched.select(
+        *(F.when(known, text).otherwise(old).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns),
+        F.when(known, F.size(places)).otherwise(0).cast("long").alias("n_replaced")).unionByName(
+            plain.select(*columns, "n_replaced"))
 
 
 def pseudonymize_documents(spark: SparkSession, folder: str, key: str = "regiondex") -> DataFrame:
