@@ -31,13 +31,12 @@ def clean_label(col: Column, remove: str | None = None) -> Column:
 
 
 def parse_thousands_text(col: Column) -> Column:
-    """A feed value in thousands ("1,200.5") to decimal(18,6), null when unreadable.
+    """A feed value in thousands ("1,200.5") to decimal(20,6), null when unreadable.
 
-    Commas go; the cast itself ignores surrounding white space. decimal(18,6)
-    is long-backed, so aggregates over it stay in fixed-width hash buffers; it
-    holds up to a trillion thousands.
+    Commas go; the cast itself ignores surrounding white space. decimal(20,6)
+    holds every value whose units fit the output type.
     """
-    return F.translate(col, ",", "").try_cast("decimal(18,6)")
+    return F.translate(col, ",", "").try_cast("decimal(20,6)")
 
 
 def thousands_to_units(thousands: Column) -> Column:
@@ -59,9 +58,9 @@ def parse_long(col: Column) -> Column:
 
 
 def parse_double(col: Column) -> Column:
-    """Numeric text to double; non-numeric text gives null, NaN too."""
-    value = col.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """Numeric text to double; other text, such as "NaN", "Infinity" or "5.1d", gives null."""
+    number = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    return F.when(col.rlike(number), col.try_cast("double"))
 
 
 def parse_int(col: Column) -> Column:
@@ -130,9 +129,8 @@ def signed_integer(value: Column) -> Column:
 
 def signed_percent(value: Column) -> Column:
     """One decimal, half to even, leading sign and trailing "%"; null gives "n/a"."""
-    rounded = F.bround(value, 1)
     sign = F.when(value >= 0, F.lit("+")).otherwise(F.lit("-"))
-    text = F.concat(sign, F.format_number(F.abs(rounded), 1), F.lit("%"))
+    text = F.concat(sign, F.format_number(F.abs(value), 1), F.lit("%"))
     return F.when(value.isNull(), F.lit("n/a")).otherwise(text)
 
 
@@ -146,7 +144,7 @@ def change_label(value: Column, style: str = "compact") -> Column:
     """
     if style == "compact":
         return compact_label(value)
-    v = value.cast("decimal(38,3)")
+    v = value.cast("decimal(20,3)")
     mag = F.abs(v)
     if style == "truncate":
         thousands = F.when(v < 0, F.ceil(v / F.lit(1000))).otherwise(F.floor(v / F.lit(1000)))
@@ -166,7 +164,7 @@ def change_label(value: Column, style: str = "compact") -> Column:
 
 def compact_label(value: Column) -> Column:
     """K/M label: 1.2M, 2K, -2K, 840 (half-even rounding, no plus sign)."""
-    v = value.cast("decimal(38,3)")
+    v = value.cast("decimal(20,3)")
     mag = F.abs(v)
     millions = F.bround(v / F.lit(1_000_000), 1)
     thousands = F.bround(v / F.lit(1_000), 0)

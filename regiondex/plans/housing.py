@@ -125,3 +125,13 @@ def recent_housing_permit_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Counties ranked by 2023-2024 housing permits per 100,000 residents."""
     return ranked_measure(tables(spark, root).housing_permits, "county", "permits_2023_2024",
                           "county", "permits_per_100k")
+
+
+def metro_population_change(spark: SparkSession, root: str) -> DataFrame:
+    """Population change of the metro areas alone, ranked within each timeframe."""
+    wide = tables(spark, root).population_wide
+    metros = [c for c in wide.columns if c.endswith(("_metro", "_metropolitan_area"))]
+    names = {"1 years": "Last Year", "5 years": "Last 5 Years", "10 years": "Last 10 Years", "since 2010": "Since 2010"}
+    found = population_horizons(wide.select("year", *metros)).replace(names, subset=["horizon"])
+    return found.select(F.col("horizon").alias("timeframe"), "region", "base_year", "latest_year", "base_population",
+                        "latest_population", "pct_change", "rank")

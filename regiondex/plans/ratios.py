@@ -30,7 +30,7 @@ def area_ratios(obs: DataFrame, cat: DataFrame, residents: DataFrame,
 
     The two months are picked from the series' own rows with a window (its
     latest month and the same month of the base year), so observations are
-    read once. Columns: series_id, region, labor_area, year, jobs, residents.
+    read once. Columns: series_id, region, labor_area, latest, year, jobs, residents.
     """
     areas = cat.where(F.col("labor_area").isNotNull()).select("series_id", F.col("area").alias("region"),
                                                                "labor_area")
@@ -39,7 +39,7 @@ def area_ratios(obs: DataFrame, cat: DataFrame, residents: DataFrame,
             .withColumn("_latest", F.max("date").over(per_series))
             .where((F.col("date") == F.col("_latest"))
                    | (F.col("date") == F.make_date(F.lit(base_year), F.month("_latest"), F.lit(1))))
-            .select("series_id", "region", "labor_area", "date",
+            .select("series_id", "region", "labor_area", "date", (F.col("date") == F.col("_latest")).alias("latest"),
                     F.when(F.col("date") == F.col("_latest"), F.year("date")).otherwise(F.lit(base_year))
                     .alias("year"), F.col("value").alias("jobs")))
     res = residents.select(F.col("area_name").alias("labor_area"), "date", F.col("employment").alias("residents"))
@@ -47,7 +47,7 @@ def area_ratios(obs: DataFrame, cat: DataFrame, residents: DataFrame,
     ok = F.col("jobs").isNotNull() & F.col("residents").isNotNull() & (F.col("residents") > 0)
     return (joined.withColumn("_ok", F.count_if(ok).over(per_series))
             .where(F.col("_ok") == 2)
-            .select("series_id", "region", "labor_area", "year", "jobs", "residents"))
+            .select("series_id", "region", "labor_area", "latest", "year", "jobs", "residents"))
 
 
 def jobs_to_residents(kept: DataFrame, counties: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def jobs_to_residents(kept: DataFrame, counties: DataFrame) -> DataFrame:
 
     Each kept row is sent, by one explode, to its own area row and to the
     total of every region listing its labour-force area; one aggregate then
-    forms both, so the kept rows are computed once.
+    forms both, so the kept rows are computed once. Totals are summed by side
+    (base or latest), as areas may end in different years; the greatest stands.
     """
     regions_of = (distinct_members(counties, "area_name")
                   .groupBy("area_name").agg(F.collect_list("region").alias("_regions")))
@@ -64,10 +65,10 @@ def jobs_to_residents(kept: DataFrame, counties: DataFrame) -> DataFrame:
         F.transform(F.coalesce(F.col("_regions"), F.array().cast("array<string>")),
                     lambda r: F.struct(r.alias("region"), F.lit(True).alias("is_total"))))
     routed = (kept.join(regions_of, kept["labor_area"] == regions_of["area_name"], "left")
-              .select(F.explode(targets).alias("_t"), "series_id", "year", "jobs", "residents")
-              .select("_t.region", "_t.is_total", "series_id", "year", "jobs", "residents"))
-    sums = (routed.groupBy("region", "is_total", "year")
-            .agg(as_jobs(F.sum("jobs")).alias("jobs"), F.sum("residents").alias("residents")))
+              .select(F.explode(targets).alias("_t"), "latest", "year", "jobs", "residents")
+              .select("_t.region", "_t.is_total", "latest", "year", "jobs", "residents"))
+    sums = (routed.groupBy("region", "is_total", "latest")
+            .agg(F.max("year").alias("year"), as_jobs(F.sum("jobs")).alias("jobs"), F.sum("residents").alias("residents")))
     w = Window.partitionBy("region", "is_total")
     positive = (F.col("jobs") > 0) & (F.col("residents") > 0)
     checked = (sums.withColumn("_n", F.count("*").over(w))

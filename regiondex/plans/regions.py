@@ -60,15 +60,13 @@ def rest_of_nation(totals: DataFrame, nation: str = NATION, anchor: dt.date = AN
     """The nation minus each other region, indexed with the fallback baseline.
 
     Only dates both totals have count, so both stop at the earlier of their
-    last months. A window per date (one row per region) finds the nation's
-    total; windows per region find the baseline. Columns: region, date,
-    value, baseline_date, pct_change.
+    last months. The nation has one row per month, so its totals join by date
+    without bringing all regions of a month together; windows per region find
+    the baseline. Columns: region, date, value, baseline_date, pct_change.
     """
-    per_date = Window.partitionBy("date")
     per_region = Window.partitionBy("region")
-    nat = F.max(F.when(F.col("region") == nation, F.col("value"))).over(per_date)
-    rest = (totals.withColumn("_nat", nat)
-            .where((F.col("region") != nation) & F.col("_nat").isNotNull())
+    nat = totals.where(F.col("region") == nation).select("date", F.col("value").alias("_nat"))
+    rest = (totals.where(F.col("region") != nation).join(nat.where(F.col("_nat").isNotNull()), "date")
             .select("region", "date", as_jobs(F.col("_nat") - F.col("value")).alias("value")))
     on_or_after = F.min(F.when(F.col("date") >= F.lit(anchor), F.col("date"))).over(per_region)
     based = rest.withColumn("baseline_date", F.coalesce(on_or_after, F.min("date").over(per_region)))

@@ -54,7 +54,7 @@ def read_indicator_csv(spark: SparkSession, paths: str | Sequence[str], sep: str
 
 def normalise_header(name: str, style: str = "snake") -> str:
     """"snake": lower-case alphanumerics joined by underscores; "trim": trimmed only."""
-    cleaned = name.replace(" ", " ").strip()
+    cleaned = name.replace("\u00a0", " ").strip()
     if style == "trim":
         return cleaned
     return re.sub(r"[^0-9a-z]+", "_", cleaned.lower()).strip("_")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("generated_utc", T.TimestampType()),
 ])
 
+LOG = logging.getLogger(__name__)
+
 # Session setting naming the folder that published tables go to.
 PUBLISH_DIR_SETTING = "spark.regiondex.publish.dir"
 
@@ -42,6 +46,10 @@ def publish_dir(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark)}/published"
 
 
+# Rows of a CSV part file; keeps parts well below the 2 GB that a checksum can read at once.
+CSV_FILE_ROWS = 2_000_000
+
+
 def parquet_path(root: str, name: str) -> str:
     return f"{root}/parquet/{name}.parquet"
 
@@ -88,7 +96,7 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Replace the headered CSV at ``path`` (quotes escaped by doubling)."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    (df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", CSV_FILE_ROWS).option("escape", '"')
      .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
      .csv(path))
     return path
@@ -130,9 +138,18 @@ def schema_json(df: DataFrame) -> str:
 
 
 def read_manifest(spark: SparkSession, root: str) -> list[dict]:
-    """Rows of the published manifest (one per table), or none."""
-    df = read_published(spark, f"{root}/manifest.parquet", MANIFEST_SCHEMA)
-    return [r.asDict() for r in df.collect()] if df is not None else []
+    """Rows of the published manifest (one per table); none before the first build.
+
+    A manifest that exists but doesn't read raises an error, so that a build
+    never replaces it by one that lacks the earlier tables.
+    """
+    path = f"{root}/manifest.parquet"
+    if not is_committed(spark, path):
+        return []
+    df = read_published(spark, path, MANIFEST_SCHEMA)
+    if df is None:
+        raise RuntimeError(f"the manifest at {path} can't be read")
+    return [r.asDict() for r in df.collect()]
 
 
 VERSION_SCHEMA = "last_updated_unix long, last_updated_utc string, source string"
@@ -176,22 +193,23 @@ def publish_tables(spark: SparkSession, root: str,
     """Publish each table as Parquet and CSV, then the manifest and the version.
 
     ``builders`` maps a table name to (build function, description). A table
-    whose build or write fails keeps its earlier manifest row and files; the
-    others still publish. Raises when nothing is published.
+    whose build or write fails keeps its earlier manifest row and files: each
+    build writes to a folder of its own, and the manifest names the new one
+    last. The others still publish, and failures are logged. Raises when
+    nothing is published.
     """
     from regiondex.session import checkpoint_dir
     checkpoint_dir(spark)
     earlier = {r["table"]: r for r in read_manifest(spark, root)}
-    generated = at.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    generated = at.astimezone(dt.timezone.utc)
+    build_id = f"{generated:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows: dict[str, dict] = dict(earlier)
     published = []
     failures = {}
     for name, (build, description) in builders.items():
-        pq, csv = parquet_path(root, name), csv_path(root, name)
+        pq, csv = parquet_path(f"{root}/builds/{build_id}", name), csv_path(f"{root}/builds/{build_id}", name)
         try:
-            # Materialise the build in the checkpoint folder first, so a failing
-            # build raises before the earlier published copy is replaced.
-            write_parquet(build().checkpoint(eager=True), pq)
+            write_parquet(build(), pq)
             stored = spark.read.parquet(pq)
             write_csv(stored, csv)
             rows[name] = {"table": name, "file": csv, "parquet": pq, "rows": stored.count(),
@@ -201,6 +219,7 @@ def publish_tables(spark: SparkSession, root: str,
             published.append(name)
         except Exception as exc:
             failures[name] = repr(exc)
+            LOG.warning("table %s was not published: %r", name, exc)
     if not published:
         raise RuntimeError(f"no table was published: {failures}")
     manifest = spark.createDataFrame([tuple(r[f.name] for f in MANIFEST_SCHEMA) for r in rows.values()],

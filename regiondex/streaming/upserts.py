@@ -84,6 +84,15 @@ class PayrollUpsert:
         self.versions_path = f"{out}/series_versions"
         self.log_path = f"{out}/snapshot_log"
 
+    def _check_buckets(self, spark: SparkSession) -> None:
+        """Keep the bucket count with the table; another one would leave old rows in place."""
+        path = f"{self.out}/_buckets"
+        if not is_committed(spark, path):
+            spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path).first()["buckets"]
+        if stored != self.buckets:
+            raise ValueError(f"{self.out} has {stored} buckets, not {self.buckets}")
+
     def _marker(self, kind: str, batch_id: int) -> str:
         return f"{self.out}/_batches/{kind}/batch_id={batch_id}"
 
@@ -94,6 +103,7 @@ class PayrollUpsert:
         spark = batch.sparkSession
         if is_committed(spark, self._marker("committed", batch_id)):
             return
+        self._check_buckets(spark)
         snaps = latest_snapshots(batch).withColumn("bucket", self._bucket()).checkpoint(eager=True)
         _write_partitions(snaps.withColumn("batch_id", F.lit(batch_id)), self.log_path, "batch_id")
         interrupted = is_committed(spark, self._marker("started", batch_id))
@@ -196,7 +206,8 @@ def upsert_payroll(spark: SparkSession, landing_path: str, out: str, checkpoint_
     sink = PayrollUpsert(out, buckets)
     run_upsert(spark, landing_path, PAYROLL_RESULTS, sink, checkpoint_location,
                max_files_per_trigger, available_now)
-    return spark.read.parquet(sink.table_path).drop("bucket")
+    table = _read_table(spark, sink.table_path)
+    return (spark.createDataFrame([], _TABLE) if table is None else table).drop("bucket")
 
 
 def upsert_labor(spark: SparkSession, landing_path: str, out: str, checkpoint_location: str,
@@ -205,4 +216,7 @@ def upsert_labor(spark: SparkSession, landing_path: str, out: str, checkpoint_lo
     sink = LaborUpsert(out)
     run_upsert(spark, landing_path, LABOR_PAGES, sink, checkpoint_location,
                max_files_per_trigger, available_now)
-    return spark.read.parquet(sink.table_path).select(*RECORD_COLUMNS)
+    table = _read_table(spark, sink.table_path)
+    if table is None:
+        table = one_per_record(typed_records(page_records(spark.createDataFrame([], LABOR_PAGES))))
+    return table.select(*RECORD_COLUMNS)
