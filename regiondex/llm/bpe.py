@@ -11,6 +11,7 @@ the pieces' own tokens are those of the whole text.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -26,7 +27,7 @@ from regiondex.llm.words import text_slices
 #: Texts of more characters are halved into pieces of at most this many.
 PIECE = 32768
 #: Words whose tokens a worker remembers at a time.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Tokens that a window and a piece must share at either end.
 SAME = 3
 
@@ -41,7 +42,8 @@ class Tokens(NamedTuple):
 
 @cache
 def load(path: str) -> Tokenizer:
-    """The tokenizer of a file, without truncation and padding."""
+    """The tokenizer of a file, without truncation and padding, and without threads beside those of Spark."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -97,20 +99,25 @@ def join_all(tokenizer: Tokenizer, text: str, pieces: list[Tokens], bounds: list
 
 
 class WordEncoder:
-    """Ids of texts, little-endian in 4 bytes each; remembers the words it has seen."""
+    """Ids of texts, little-endian in 4 bytes each, and their decoded texts; remembers the words it has seen."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer, self.ids, self.decoded = tokenizer, {}, {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> tuple[list[bytes], list[str]]:
         split = [text.split() for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({word for words in split for word in words})
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known |= {word: np.array(x.ids, dtype="<u4").tobytes() for word, x in zip(new, found, strict=True)}
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        words = set().union(*split)
+        new = list(words - self.ids.keys())
+        if len(self.ids) + len(new) > REMEMBERED:
+            self.ids, self.decoded, new = {}, {}, list(words)
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
+        self.ids.update((word, struct.pack(f"<{len(x)}I", *x)) for word, x in zip(new, found, strict=True))
+        ids = [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        if self.tokenizer.decoder is not None:
+            return ids, _decoded(self.tokenizer, ids)
+        # Without a decoder, a decoded text is its tokens with a space between them, so words can be put together.
+        self.decoded.update(zip(new, self.tokenizer.decode_batch(found, skip_special_tokens=False), strict=True))
+        return ids, [" ".join(filter(None, map(self.decoded.__getitem__, words))) for words in split]
 
 
 def _decoded(tokenizer: Tokenizer, ids: list[bytes]) -> list[str]:
@@ -132,10 +139,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, piece: int = PIECE)
         for batch in batches:
             for row, end, data, at in text_slices(batch.column(1)):
                 raw = data.tobytes()
-                ids = encoder.encode([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
+                ids, decoded = encoder.encode([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, end - row), pa.array(ids, pa.binary()),
-                     pa.array(_decoded(encoder.tokenizer, ids), pa.string())], names=["doc_id", "ids", "decoded"])
+                     pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"])
 
     def halved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
