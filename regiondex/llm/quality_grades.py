@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from regiondex.llm.words import U64, Words, column_words, mix
 
 FEATURES = 1 << 18
+#: Factor of features that occur in good and bad texts alike, where only their share may tell.
+LEAST_FACTOR = 0.2
 
 
 class OrdinalModel(NamedTuple):
@@ -50,7 +52,18 @@ def _scores(words: Words, weights: np.ndarray) -> np.ndarray:
     return np.diff(total[words.offsets]) / np.sqrt(np.maximum(n, 1))
 
 
-def fit(graded: DataFrame, most: int = 3000, steps: int = 150, penalty: float = 1e-4) -> OrdinalModel:
+def _telling(row: np.ndarray, feature: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """A factor for each feature: the more its odds to occur differ between the best texts and the rest, the larger.
+
+    Few telling words then outweigh the many that chance puts in a single text.
+    """
+    with_best = np.bincount(feature, best[row], FEATURES) + 0.5
+    with_rest = np.bincount(feature, 1 - best[row], FEATURES) + 0.5
+    odds = np.log(with_best / (best.sum() + 1)) - np.log(with_rest / ((1 - best).sum() + 1))
+    return LEAST_FACTOR + np.abs(odds)
+
+
+def fit(graded: DataFrame, most: int = 6000, steps: int = 150, penalty: float = 1e-4) -> OrdinalModel:
     """Fit on ``graded`` (doc_id, text, grade from 0 up), at most ``most`` rows of it.
 
     The sample is the rows with the least hash of doc_id, so it's the same in
@@ -74,6 +87,8 @@ def fit(graded: DataFrame, most: int = 3000, steps: int = 150, penalty: float =
             value.append(count / np.sqrt(n[key // FEATURES]))
         done += len(chunk)
     owner, feature, value = map(np.concatenate, (owner, feature, value))
+    factor = _telling(owner, feature, (grade == top).astype(float))
+    value *= factor[feature]
 
     weights, steps_between = np.zeros(FEATURES), np.zeros(top)
     share = np.clip([np.mean(grade >= k) for k in range(1, top + 1)], 0.01, 0.99)
@@ -102,10 +117,10 @@ def fit(graded: DataFrame, most: int = 3000, steps: int = 150, penalty: float =
         move = 0.05 * (slope / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
         weights -= move[:FEATURES]
         steps_between -= move[FEATURES:]
-    return OrdinalModel(weights, np.cumsum(np.concatenate([steps_between[:1], np.exp(steps_between[1:])])))
+    return OrdinalModel(weights * factor, np.cumsum(np.concatenate([steps_between[:1], np.exp(steps_between[1:])])))
 
 
-def grade(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame:
+def grade(docs: DataFrame, model: OrdinalModel, least: float = 0.6) -> DataFrame:
     """(doc_id, expected_grade, tail_probability, kept) for every row of ``docs`` (doc_id, text).
 
     tail_probability is that of the highest grade; a document is kept from
