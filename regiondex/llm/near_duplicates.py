@@ -5,11 +5,11 @@ MinHash values; every pair of one value from the first and one from the second
 collection is a table key, so 2 * ``side`` values give ``side ** 2`` tables.
 Documents that share a key are candidates, and the full sets decide.
 
-Equal sets count as one until the end. Small buckets are compared pair by pair.
-In a large one, all documents are first compared with one leader; where that
-leaves several groups, the documents are dealt into blocks, and each pair of
-blocks is compared as one product of 0/1 matrices that returns only a spanning
-forest of its links. No pair of a bucket that could join two groups is left
+Equal sets count as one until the end. Each document is first compared with the
+leader of one of its buckets, which joins most near copies. Where a bucket still
+holds several groups, few open pairs are compared one by one; for many, the
+documents are dealt into blocks, and each pair of blocks is compared as one
+product of 0/1 matrices that returns only a spanning forest of its links. No pair of a bucket that could join two groups is left
 out, and no table ever holds all pairs of a large bucket.
 """
 
@@ -228,16 +228,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, side: i
     shared = cut(buckets(sets, side))
     full = stored(_full_sets(docs, shared.select("doc").distinct(), size), "shingles")
 
-    few, many = _open_buckets(shared.withColumn("group", F.col("doc")))
-    links = cut(_confirmed(_pairs(few).unionByName(_led(many)).distinct(), full, threshold))
+    links = cut(_confirmed(_led(shared), full, threshold))
+    groups = connected_components(links)
+    grouped = (shared.join(groups, shared.doc == groups.node, "left")
+               .select("key", "doc", F.coalesce("component", "doc").alias("group")))
+    few, many = _open_buckets(grouped)
+    links = links.unionByName(_confirmed(_pairs(few).distinct(), full, threshold))
     if not many.isEmpty():
-        groups = connected_components(links)
-        rest = (many.select("key", "doc").join(groups, many.doc == groups.node, "left")
-                .select("key", "doc", F.coalesce("component", "doc").alias("group")))
-        few, many = _open_buckets(rest)
-        links = links.unionByName(_confirmed(_pairs(few).distinct(), full, threshold))
-        if not many.isEmpty():
-            links = links.unionByName(_block_links(many.select("key", "doc"), full, threshold))
+        links = links.unionByName(_block_links(many.select("key", "doc"), full, threshold))
 
     found = connected_components(links.unionByName(copies))
     return (prints.join(found, prints.doc_id == found.node, "left")
