@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from regiondex.constants import RATIO_BASE_YEAR
 from regiondex.functions.columns import as_jobs
 from regiondex.operators.series import dedupe_first
-from regiondex.plans.common import catalog, labor_records, observations, tables
+from regiondex.plans.common import catalog, observations, tables
 from regiondex.sources.catalog import distinct_members
+from regiondex.sources.labor import page_records, typed_records
 
 
 def residents_by_month(records: DataFrame) -> DataFrame:
@@ -93,7 +94,9 @@ def ratio_change(ratios: DataFrame) -> DataFrame:
 def jobs_to_residents_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Payroll jobs per employed resident, base year against the latest year."""
     t = tables(spark, root)
-    kept = area_ratios(observations(t), catalog(t), residents_by_month(labor_records(t)))
+    # The lowest record_id per area and month also drops landed copies, so one shuffle does both.
+    records = typed_records(page_records(t.labor_pages)).where(F.col("date").isNotNull())
+    kept = area_ratios(observations(t), catalog(t), residents_by_month(records))
     return jobs_to_residents(kept, t.region_counties).select(
         "region", "is_total", "year", "jobs", "residents", "ratio")
 
