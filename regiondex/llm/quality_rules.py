@@ -1,8 +1,8 @@
 """Quality rules: counts of each text, and its distance from typical text of its language.
 
 Two histograms describe a document: its characters by class, and its common
-function words. A language's reference is the mean histogram of its documents.
-A document whose histograms lie far from their reference, by Jensen-Shannon
+function words. A language's reference is the mean histogram of its long
+documents, or of its short ones if it has no others. A document whose histograms lie far from their reference, by Jensen-Shannon
 distance, isn't running text. Everything is a Spark SQL expression.
 """
 
@@ -22,6 +22,8 @@ COMMON_WORDS = ["the", "of", "and", "to", "in", "a", "is", "der", "die", "und",
 #: Character classes; other characters, mostly small letters, are a class of their own.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"[0-9]", "symbol": r"[#*$%&|<>]", "mark": r"[.,;:!?'\"()-]",
            "beyond": r"[^\x00-\x7F]"}
+#: Documents with fewer words fail.
+LEAST_WORDS = 50
 #: Languages up to this number have their references broadcast.
 FEW_LANGUAGES = 1000
 
@@ -98,36 +100,42 @@ def measures(docs: DataFrame) -> DataFrame:
                        _share(F.concat(F.array(*map(times, COMMON_WORDS)), F.array(F.col("n_words") - F.size("common")))).alias("common"))
 
 
-def language_references(measured: DataFrame, least_words: int) -> DataFrame:
-    """(lang, ref_classes, ref_common): mean histograms of documents with ``least_words`` words or more."""
-    long_enough = measured.where(F.col("n_words") >= least_words)
+def language_references(measured: DataFrame, long_words: int) -> DataFrame:
+    """(lang, ref_classes, ref_common): mean histograms of documents with ``long_words`` words or more.
+
+    A language without any has the mean of those with ``LEAST_WORDS`` or more.
+    """
+    long_enough = measured.where(F.col("n_words") >= LEAST_WORDS).withColumn("long", F.col("n_words") >= long_words)
     means = []
     for name, n in (("classes", len(CLASSES) + 1), ("common", len(COMMON_WORDS) + 1)):
         means.append(F.array(*(F.avg(F.col(name)[i]) for i in range(n))).alias(f"ref_{name}"))
-    return long_enough.groupBy("lang").agg(*means)
+    return long_enough.groupBy("lang", "long").agg(*means).groupBy("lang").agg(
+        *(F.max_by(name, "long").alias(name) for name in ("ref_classes", "ref_common")))
 
 
-def apply_quality_rules(docs: DataFrame, least_words: int = 150, most_distant: float = 0.18) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, long_words: int = 150, most_distant: float = 0.18,
+                        most_distant_short: float = 0.20) -> DataFrame:
     """Counts, distance and the verdict for every row of ``docs`` (doc_id, text, lang).
 
-    base_failed: fewer than 50 words, or over half of the words in repeated
-    three-word windows. A document of ``least_words`` or more also fails if the
-    mean distance of its two histograms from its language's reference exceeds
-    ``most_distant``; shorter ones say too little for that. Null texts count as
+    base_failed: fewer than ``LEAST_WORDS`` words, or over half of the words in repeated
+    three-word windows. A document also fails if the mean distance of its two
+    histograms from its language's reference exceeds ``most_distant``, or
+    ``most_distant_short`` if it has fewer than ``long_words`` words: histograms
+    of few words lie further from the mean by chance. Null texts count as
     empty; rows without a language form a language of their own. Other columns
     are ignored.
     """
     measured = stored(measures(docs), "measures")
-    references = stored(language_references(measured, least_words), "languages")
+    references = stored(language_references(measured, long_words), "languages")
     if references.count() <= FEW_LANGUAGES:
         references = F.broadcast(references)
     judged = measured.join(references, "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),
+        ((F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),
         F.coalesce((distance(F.col("classes"), F.col("ref_classes"))
                     + distance(F.col("common"), F.col("ref_common"))) / 2, F.lit(0.0)).alias("distance"))
-    typical = (F.col("n_words") < least_words) | (F.col("distance") <= most_distant)
-    return judged.withColumn("kept", ~F.col("base_failed") & typical)
+    limit = F.when(F.col("n_words") < long_words, most_distant_short).otherwise(most_distant)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
