@@ -8,7 +8,8 @@ laid side by side: a document leaks an item if most words of a stretch agree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,35 @@ from regiondex.llm.bits import HashFilter
 from regiondex.llm.storage import stored
 from regiondex.llm.words import U64, column_words, mix, powers, signed
 
-#: 1: the word counts, 0: it may differ.
-MASKS = ("1101100111", "1110011011", "1011110101")
+#: 1: the word counts, 0: it may differ. Wherever 2 of 14 words, or 3 of 15 or 16, differ, one of these masks still fits.
+MASKS = ("1101100111", "1110011011", "1011110101", "1001011111", "1111000111", "1111101001", "1010101111",
+         "1110011101", "1000111111", "1011100111")
+#: Items with fewer words have masks of their own length.
+LONG_ITEM = 14
 #: Words kept on either side of a hit to lay the texts side by side.
 REACH = 64
 
 
-def seed_hashes(hashes: np.ndarray, mask: str, number: int) -> np.ndarray:
+def item_masks(n_words: int) -> Sequence[str]:
+    """Masks of which one fits an item of this many words if four fifths of its words agree.
+
+    A short item is cut into blocks, and each mask leaves out as many of them as
+    words may differ.
+    """
+    if n_words >= LONG_ITEM:
+        return MASKS
+    differ = n_words // 5
+    blocks = 2 * differ + 1
+    return ["".join("0" if k * blocks // n_words in out else "1" for k in range(n_words))
+            for out in combinations(range(blocks), differ)] if n_words else []
+
+
+def seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
     """A hash of the masked words at each position where the mask fits."""
     n = len(hashes) - len(mask) + 1
     if n <= 0:
         return np.zeros(0, dtype=U64)
-    total = np.full(n, number + 1, dtype=U64)
+    total = np.full(n, int("1" + mask, 2), dtype=U64)
     for j, weight in enumerate(powers(len(mask), 0xCA5A826395121157)):
         if mask[j] == "1":
             total += hashes[j:j + n] * weight
@@ -42,7 +60,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, end, words in column_words(batch.column(1), lower=True):
             for r in range(end - row):
                 own = words.hashes[words.offsets[r]:words.offsets[r + 1]]
-                seeds = [seed_hashes(own, mask, k) for k, mask in enumerate(MASKS)]
+                seeds = [np.zeros(0, dtype=U64), *(seed_hashes(own, mask) for mask in item_masks(len(own)))]
                 at = np.concatenate([np.arange(len(x), dtype=np.int32) for x in seeds])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row + r, 1), pa.array([signed(own)], pa.list_(pa.int64())),
@@ -72,26 +90,32 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, stretch: int = 16, perce
     ignored. A document contains an item if, with the texts aligned at a seed
     hit, ``percent`` of some ``stretch`` consecutive words agree (of the whole
     item, if shorter), A-Z lower-cased. n_equal counts the words that agree
-    within ``REACH`` words of the hits. Null, empty and shorter texts than a
-    mask have no hits. Rows without a doc_id or item_id aren't reported.
+    within ``REACH`` words of the hits. The seeds find all such items at the
+    default stretch and percentage. Null and empty texts have no hits. Rows without a doc_id or item_id aren't reported.
     """
     items = stored(benchmark.where("item_id is not null").select("item_id", "text").mapInArrow(
         _item_seeds, "item_id long, item array<long>, seeds array<long>, at array<int>"), "items")
     seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select(
         F.col("s.seeds").alias("hash"), "item_id", F.col("s.at").alias("item_at"))
     known = HashFilter.of(seeds, "hash")
-    span = len(MASKS[0])
+    lengths = items.select(F.least(F.size("item"), F.lit(LONG_ITEM)).alias("n")).distinct().collect()
+    masks = [mask for r in sorted(lengths) for mask in item_masks(r.n)]
+    span = max(map(len, masks), default=0)
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for row, _, words in column_words(batch.column(1), lower=True):
                 left = words.left()
-                hits = []
-                for k, mask in enumerate(MASKS):
-                    hashes = seed_hashes(words.hashes, mask, k)
+                hits = [np.zeros((2, 0), dtype=np.int64)]
+                for mask in masks:
+                    hashes = seed_hashes(words.hashes, mask)
                     at = known.positions(hashes)
-                    at = at[left[at] >= span]
+                    at = at[left[at] >= len(mask)]
+                    if "0" not in mask:
+                        # Each of these hits is a whole item, so the first one in a row tells all.
+                        owner = np.searchsorted(words.offsets, at, side="right") - 1
+                        at = at[np.unique(np.stack([owner, signed(hashes[at])]), axis=1, return_index=True)[1]]
                     hits.append(np.stack([at, signed(hashes[at])]))
                 at, hashes = np.concatenate(hits, axis=1)
                 order = np.argsort(at, kind="stable")
