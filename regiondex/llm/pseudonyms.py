@@ -3,7 +3,8 @@
 Each distinct e-mail address, phone number, card number, IPv4 address and
 titled person's name gets one surrogate, derived from a secret key: the same
 entity has the same surrogate in all texts, whatever its spelling, and no two
-entities share one. Titles decide a name's gender, its letters the script.
+entities share one. A full name keeps the surrogate of its surname, so that
+mentions by surname alone still refer to the same person. Titles decide a name's gender, its letters the script.
 Everything is a Spark SQL expression.
 """
 
@@ -56,6 +57,12 @@ def _core(kind: Column, found: Column) -> Column:
             .when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).otherwise(F.lower(found)))
 
 
+def _full_name(kind: Column, found: Column) -> Column:
+    """Given name and surname in lower case; null for other entities and for surnames alone."""
+    return F.when(kind.isin("m", "f") & (F.size(F.split(found, " ")) > 2),
+                  F.lower(F.regexp_extract(found, r"([^ ]+ [^ ]+)$", 1)))
+
+
 def _letters(code: Column, parts: str) -> Column:
     """A part for each hex digit of ``code``, joined."""
     table = F.array(*map(F.lit, parts.split()))
@@ -91,7 +98,13 @@ def _surrogate(key: str, kind: Column, core: Column, attempt: Column) -> Column:
     # The first digit tells the card's network; the last keeps the checksum right or wrong as it was.
     start = F.concat(F.substring(core, 1, 1), F.substring(digits, F.lit(2), F.length(core) - 2))
     card = F.concat(start, ((_luhn(core) - _luhn(F.concat(start, F.lit("0"))) + 10) % 10).cast("string"))
-    return (F.when(kind == "email", email).when(kind == "ip", F.concat_ws(".", *octets))
+    # A full name has its surname beside the new given name, which so differs among people of one surname.
+    given = F.lit(None).cast("string")
+    for (gender, script), names in GIVEN.items():
+        fits = (kind == f"{gender} full") & (cyrillic == F.lit(script == "cyrillic"))
+        given = F.when(fits, _letters(F.substring(code, F.lit(1), attempt + 1), names.lower())).otherwise(given)
+    full = F.concat_ws(" ", given, F.regexp_extract(core, r"([^ ]+)$", 1))
+    return (F.when(kind == "email", email).when(kind.endswith(" full"), full).when(kind == "ip", F.concat_ws(".", *octets))
             .when(kind == "phone", phone).when(kind == "card", card).otherwise(surname))
 
 
@@ -116,8 +129,8 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def _written(found: Column, kind: Column, core: Column, surrogate: Column, key: str) -> Column:
-    """The surrogate in the format of one spelling."""
+def _written(found: Column, kind: Column, surrogate: Column, full: Column) -> Column:
+    """The surrogate in the format of one spelling; ``full`` is that of a full name."""
     def in_place(state: Column, c: Column) -> Column:
         # Digits are replaced from the right, so that a country code stays.
         digit = c.rlike("[0-9]") & (state["n"] > 0)
@@ -126,13 +139,8 @@ def _written(found: Column, kind: Column, core: Column, surrogate: Column, key:
                         (state["n"] - digit.cast("int")).alias("n"))
     start = F.struct(F.lit("").alias("text"), F.length(surrogate).alias("n"))
     numbers = F.aggregate(F.split(F.reverse(found), ""), start, in_place, lambda s: s["text"])
-    given = F.lit(None).cast("string")
-    pick = F.conv(F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), F.lower(found)), 256), 1, 1), 16, 10).cast("int")
-    for (gender, script), names in GIVEN.items():
-        fits = (kind == gender) & (core.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"))
-        given = F.when(fits, F.get(F.array(*map(F.lit, names.split())), pick)).otherwise(given)
     parts = F.split(found, " ")
-    person = F.concat_ws(" ", parts[0], F.when(F.size(parts) > 2, given), F.initcap(surrogate))
+    person = F.concat_ws(" ", parts[0], F.initcap(F.split(full, " ")[0]), F.initcap(surrogate))
     return F.when(kind.isin("phone", "card"), numbers).when(kind.isin("m", "f"), person).otherwise(surrogate)
 
 
@@ -150,10 +158,17 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     rows = docs.where(hinted).select("text").where(F.col("text").rlike(ANY))
     mentions = stored(rows.select(F.sha2("text", 256).alias("digest"), F.explode(found).alias("found"))
                       .withColumn("kind", _kind(F.col("found")))
-                      .withColumn("core", _core(F.col("kind"), F.col("found"))), "mentions")
-    chosen = surrogates(stored(mentions.select("kind", "core").distinct(), "entities"), key)
-    pairs = (mentions.distinct().join(chosen, ["kind", "core"])
-             .select("digest", "found", _written(*map(F.col, ("found", "kind", "core", "surrogate")), key).alias("new")))
+                      .withColumn("core", _core(F.col("kind"), F.col("found")))
+                      .withColumn("full", _full_name(F.col("kind"), F.col("found"))), "mentions")
+    people = mentions.where("full is not null").select(F.concat("kind", F.lit(" full")).alias("kind"), F.col("full").alias("core"))
+    chosen = surrogates(stored(mentions.select("kind", "core").unionByName(people).distinct(), "entities"), key)
+    pairs = mentions.distinct().join(chosen, ["kind", "core"]).select("digest", "found", "kind", "full", "surrogate")
+    names = chosen.where(F.col("kind").endswith(" full")).select(
+        F.substring("kind", 1, 1).alias("kind"), F.col("core").alias("full"), F.col("surrogate").alias("new_full"))
+    # Only full names are joined again; the many rows without one would all meet in one task.
+    pairs = pairs.where("full is not null").join(names, ["kind", "full"]).unionByName(
+        pairs.where("full is null").withColumn("new_full", F.lit(None).cast("string")))
+    pairs = pairs.select("digest", "found", _written(*map(F.col, ("found", "kind", "surrogate", "new_full"))).alias("new"))
     changes = pairs.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("changes"))
 
     # The columns of docs are kept in one, so that none of their names matters here.
