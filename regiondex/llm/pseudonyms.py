@@ -28,17 +28,22 @@ GIVEN = {("m", "latin"): "Adam Ben Carl Daniel Erik Felix Georg Hugo Ivan Jonas
 SYLLABLES = {"latin": "ba do fe gi ka lu me ni po ra se ti vo wa xe zu",
              "cyrillic": "ба до фе ги ка лу ме ни по ра се ти во ша хе зу"}
 
+#: What may stand between two digits of an international phone number.
+GAP = r"(?: ?[(/] ?|\) ?|[ .\x{A0}\x{202F}-])?"
+#: + and the code of a country other than those of +1.
+COUNTRY = r"\+(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
 #: A whole entity of each kind; a text is searched for the first that fits at a place.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])",
-    "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?!\w)",
+    "phone": rf"(?<![\w+])\+(?:1(?:{GAP}[0-9]){{10}}|[2-9](?:{GAP}[0-9]){{7,14}})(?!\w)|"
+             r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?!\w)",
     "card": r"(?<![\w.+-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?!\w)",
     "person": rf"(?<!\w)(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "(?U)" + "|".join(PATTERNS.values())
 #: Any text with an entity matches this cheaper pattern.
-HINT = rf"@|[0-9][0-9 .()-]{{5}}|{'|'.join(MALE + FEMALE)}"
+HINT = rf"@|\+[0-9]|[0-9][0-9 .()-]{{5}}|{'|'.join(MALE + FEMALE)}"
 
 
 def _kind(found: Column) -> Column:
@@ -51,10 +56,16 @@ def _kind(found: Column) -> Column:
 
 
 def _core(kind: Column, found: Column) -> Column:
-    """What is the same in all spellings of an entity: a surname, the last ten or all digits, lower case."""
+    """What is the same in all spellings of an entity: a surname, the digits, lower case.
+
+    Phone numbers of +1 have ten digits, with or without it; others have their
+    country's code before them, and no 0 in brackets.
+    """
     digits = F.regexp_replace(found, "[^0-9]", "")
+    abroad = F.regexp_replace(F.regexp_replace(found, r"\(0\)", ""), "[^0-9+]", "")
+    phone = F.when(abroad.rlike("^" + COUNTRY), F.regexp_replace(abroad, f"^({COUNTRY})", "$1 ")).otherwise(F.right(digits, F.lit(10)))
     return (F.when(kind.isin("m", "f"), F.lower(F.regexp_extract(found, r"([^ ]+)$", 1)))
-            .when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).otherwise(F.lower(found)))
+            .when(kind == "phone", phone).when(kind == "card", digits).otherwise(F.lower(found)))
 
 
 def _full_name(kind: Column, found: Column) -> Column:
@@ -94,7 +105,9 @@ def _surrogate(key: str, kind: Column, core: Column, attempt: Column) -> Column:
         F.substring(digits, F.lit(1), F.length(number)))
     email = F.concat(local, F.when(core.rlike(r"\.[^@]*@"), F.lit(".")).otherwise(F.lit("")), last,
                      F.lit("@example."), ending)
-    phone = F.concat(F.translate(F.substring(digits, 1, 1), "01", "89"), F.substring(digits, F.lit(2), F.length(core) - 1))
+    country = F.regexp_extract(core, r"^(\+[0-9]+ )", 1)
+    phone = F.concat(country, F.translate(F.substring(digits, 1, 1), "01", "89"),
+                     F.substring(digits, F.lit(2), F.length(core) - F.length(country) - 1))
     # The first digit tells the card's network; the last keeps the checksum right or wrong as it was.
     start = F.concat(F.substring(core, 1, 1), F.substring(digits, F.lit(2), F.length(core) - 2))
     card = F.concat(start, ((_luhn(core) - _luhn(F.concat(start, F.lit("0"))) + 10) % 10).cast("string"))
@@ -134,10 +147,11 @@ def _written(found: Column, kind: Column, surrogate: Column, full: Column) -> Co
     def in_place(state: Column, c: Column) -> Column:
         # Digits are replaced from the right, so that a country code stays.
         digit = c.rlike("[0-9]") & (state["n"] > 0)
-        return F.struct(F.concat(F.when(digit, F.substring(surrogate, state["n"], F.lit(1))).otherwise(c),
+        return F.struct(F.concat(F.when(digit, F.substring(new_digits, state["n"], F.lit(1))).otherwise(c),
                                  state["text"]).alias("text"),
                         (state["n"] - digit.cast("int")).alias("n"))
-    start = F.struct(F.lit("").alias("text"), F.length(surrogate).alias("n"))
+    new_digits = F.regexp_replace(surrogate, r"^\+[0-9]+ ", "")
+    start = F.struct(F.lit("").alias("text"), F.length(new_digits).alias("n"))
     numbers = F.aggregate(F.split(F.reverse(found), ""), start, in_place, lambda s: s["text"])
     parts = F.split(found, " ")
     person = F.concat_ws(" ", parts[0], F.initcap(F.split(full, " ")[0]), F.initcap(surrogate))
