@@ -19,15 +19,24 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title noscript template iframe".split())
-HIDDEN = set("head script style title noscript template iframe textarea select datalist object svg".split())
+HIDDEN = set("head script style title noscript template iframe datalist object".split())
+#: Parts of a drawing that aren't drawn where they stand.
+UNDRAWN = set("defs desc metadata symbol".split())
+#: Elements with lines of their own that aren't blocks of a page: choices, and texts in drawings.
+LINES = set("option optgroup text".split())
 BLOCKS = set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
              "h4 h5 h6 header hr html legend li main nav ol p pre section summary table ul".split())
 #: Blocks with an empty line before and after them.
 SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: An opening tag ends an open element of these names, unless one of the second lies in between.
 IMPLIED = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-           "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}), "option": ({"option"}, {"select"})}
+           "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"})}
+SECTIONS = {"thead", "tbody", "tfoot"}
+#: Parts of a table and what they can stand in; all that was left open within that ends before them.
+PARTS = {**dict.fromkeys(("td", "th"), {"tr", "table"} | SECTIONS), "tr": {"table"} | SECTIONS,
+         **dict.fromkeys(("caption", "colgroup", *SECTIONS), {"table"})}
+#: Only parts of the table can stand in these.
+FRAMES = {"table", "tr"} | SECTIONS
 
 
 class Element:
@@ -50,8 +59,7 @@ class Element:
         if not self.attributes:
             return False
         style = (self.get("style") or "").lower().replace(" ", "")
-        return (self.get("hidden") is not None or (self.get("aria-hidden") or "").lower() == "true"
-                or "display:none" in style or "visibility:hidden" in style
+        return (self.get("hidden") is not None or "display:none" in style or "visibility:hidden" in style
                 or self.name == "input" and (self.get("type") or "").lower() == "hidden")
 
 
@@ -68,28 +76,54 @@ def parse(html: str) -> Element:
             if stack[k].name in within:
                 return
 
+    def add(node: Element | str) -> None:
+        """To the innermost open element; what can't stand in a table goes before it."""
+        if stack[-1].name in FRAMES and (node.strip() if isinstance(node, str) else node.name not in PARTS):
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k].name == "table":
+                    # An open table is the last child so far.
+                    stack[k - 1].children.insert(-1, node)
+                    return
+        stack[-1].children.append(node)
+
     while at < len(html):
         tag = TOKEN.search(html, at)
         text = html[at:tag.start() if tag else len(html)]
         if text:
-            stack[-1].children.append(unescape(text))
+            add(unescape(text))
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
         if tag[1]:
-            close({name}, {"td", "th", "table"} - {name} if name not in ("tr", "tbody", "thead", "table") else {"table"} - {name})
+            close({name}, {"td", "th", "table"} - {name} if name not in FRAMES else {"table"} - {name})
             continue
         if name in BLOCKS:
             close({"p"}, {"td", "th", "table", "li", "div", "button", "blockquote"})
         if name in IMPLIED:
             close(*IMPLIED[name])
-        element = Element(name, tag[3])
-        stack[-1].children.append(element)
+        if name in PARTS:
+            frame = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name in PARTS[name]), None)
+            if frame is not None:
+                del stack[frame + 1:]
+                if name in ("td", "th") and stack[-1].name != "tr":
+                    row = Element("tr")
+                    add(row)
+                    stack.append(row)
+        elif stack[-1].name in FRAMES:
+            if name == "form":
+                # A form around cells doesn't contain them.
+                continue
+            if name == "table":
+                close({"table"}, set())
+        undrawn = name in UNDRAWN and any(x.name == "svg" for x in stack)
+        element = Element(name, " hidden" if undrawn else tag[3])
+        add(element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-            element.children.append(html[at:end.start() if end else len(html)])
+            raw = html[at:end.start() if end else len(html)]
+            element.children.append(unescape(raw) if name == "textarea" else raw)
             at = end.end() if end else len(html)
         elif name not in VOID and not tag[3].rstrip().endswith("/"):
             stack.append(element)
@@ -171,6 +205,15 @@ def layout(root: Element) -> list[str]:
             page.end(blank=True)
             page.add(_plain(x).strip("\n").split("\n"))
             page.end(blank=True)
+        elif x.name == "textarea":
+            page.end()
+            page.add(_plain(x).strip("\n").split("\n"))
+        elif x.name in LINES:
+            page.end()
+            page.write(x.get("label") or "" if x.name == "optgroup" else "")
+            page.end()
+            todo.append(page.end)
+            todo += reversed(x.children)
         elif x.name in ("ul", "ol"):
             page.end(blank=True)
             number = 0
