@@ -1,10 +1,10 @@
 """Secrets in texts: patterns of known formats, and a character network for the rest.
 
 Every run of key-like characters is a candidate. A small convolutional network
-reads its characters with those around it and gives the probability of a
-secret. It's trained on labelled candidates, calibrated on held-out ones, and
-accepts from the highest probability on that still finds the wanted share of
-the held-out secrets.
+reads it piece by piece, each with the characters around it, and gives the
+probability of a secret. It's trained on labelled pieces and calibrated on
+held-out ones. It accepts what is more likely a secret than not, and less likely
+pieces too where the wanted share of the held-out secrets needs it.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 KINDS = (("assign", ASSIGN, 2, 12), ("access", re.compile("AKIA[A-Z0-9]{14,}"), 0, 18),
          ("hex", re.compile("[0-9a-f]{16,}"), 0, 16))
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-#: Characters read before a candidate and in all, and the sizes of the network.
+#: Characters read before a piece of a candidate and in all, and the sizes of the network.
 BEFORE, WIDTH, EMBED, SPAN, FILTERS = 16, 56, 6, 5, 16
+#: Characters of a piece; as many are read after it as before.
+PIECE = WIDTH - 2 * BEFORE
 
 
 class Network(NamedTuple):
@@ -55,8 +57,21 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(out)]
 
 
+def pieces(start: int, end: int) -> list[int]:
+    """Where the pieces of a candidate start; together they cover all of it."""
+    return [*range(start, end - PIECE, PIECE), max(start, end - PIECE)]
+
+
+def looks_random(piece: str) -> bool:
+    """Whether small letters, capitals and digits alternate as in no ordinary word, or vowels are rare."""
+    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" for c in piece if c.isalnum()]
+    letters = [c for c in piece.lower() if c.isalpha()]
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
+    return 4 * changes >= len(kinds) > 0 or len(letters) >= 12 and 4 * sum(c in "aeiouy" for c in letters) < len(letters)
+
+
 def context(text: str, start: int) -> bytes:
-    """The characters around a candidate's start, one byte each; others than ASCII are all the same."""
+    """The characters around the start of a piece, one byte each; others than ASCII are all the same."""
     before = text[max(0, start - BEFORE):start].rjust(BEFORE)
     return (before + text[start:start + WIDTH - BEFORE].ljust(WIDTH - BEFORE)).encode("ascii", "replace")
 
@@ -112,13 +127,15 @@ def train(labelled: list[tuple[bytes, int]], recall: float = 0.98, epochs: int =
         slope, shift = slope - 0.05 * float((error * scores).mean()), shift - 0.05 * float(error.mean())
     net = net._replace(calibration=(slope, shift))
     found = np.sort(net.probability(inputs[held][y == 1]))
-    return net._replace(threshold=max(0.5, float(found[int((1 - recall) * len(found))])))
+    # Rounding differs with the number of contexts read at once, so a little less is enough.
+    return net._replace(threshold=min(0.5, float(found[int((1 - recall) * len(found))]) - 1e-5))
 
 
 def labelled_candidates(docs: DataFrame, most: int = 2000) -> list[tuple[bytes, int]]:
-    """At most ``most`` candidates that match a known format, and as many that don't.
+    """At most ``most`` pieces of candidates that match a known format, and as many of ordinary text.
 
-    All texts are searched; those with the least hash of their context are taken.
+    Random-looking pieces without a known format may be secrets or not, so they
+    are neither. All texts are searched; those with the least hash of their context are taken.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = ({}, {})
@@ -127,8 +144,13 @@ def labelled_candidates(docs: DataFrame, most: int = 2000) -> list[tuple[bytes,
                 text = text.as_py() or ""
                 spans = known_spans(text)
                 for m in CANDIDATE.finditer(text):
-                    found = context(text, m.start())
-                    least[any(a < m.end() and m.start() < b for a, b, _ in spans)][found] = zlib.crc32(found)
+                    near = [(a, b) for a, b, _ in spans if a < m.end() and m.start() < b]
+                    for at in pieces(m.start(), m.end()):
+                        end = min(at + PIECE, m.end())
+                        known = any(a < end and at < b for a, b in near)
+                        if known or not near and not looks_random(text[at:end]):
+                            found = context(text, at)
+                            least[known][found] = zlib.crc32(found)
                 for label in (0, 1):
                     if len(least[label]) > 4 * most:
                         keep = heapq.nsmallest(most, ((h, x) for x, h in least[label].items()))
@@ -152,7 +174,7 @@ def find_secrets(docs: DataFrame, net: Network) -> DataFrame:
     """(doc_id, spans) for every row of ``docs`` (doc_id, text); spans as kind, start and end in characters.
 
     Spans of known formats are always there. ``model`` spans are candidates
-    that touch none of them and that the network accepts. Null and empty texts
+    that touch none of them and of which the network accepts a piece. Null and empty texts
     have no spans. Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,11 +187,12 @@ def find_secrets(docs: DataFrame, net: Network) -> DataFrame:
                     spans.append(known_spans(text))
                     for m in CANDIDATE.finditer(text):
                         if not any(a < m.end() and m.start() < b for a, b, _ in spans[r]):
-                            places.append((r, m.start(), m.end()))
-                            contexts.append(context(text, m.start()))
+                            for at in pieces(m.start(), m.end()):
+                                places.append((r, m.start(), m.end()))
+                                contexts.append(context(text, at))
                 if contexts and net.threshold <= 1:
-                    for k in np.flatnonzero(net.probability(_matrix(contexts)) >= net.threshold):
-                        r, start, end = places[k]
+                    accepted = np.flatnonzero(net.probability(_matrix(contexts)) >= net.threshold)
+                    for r, start, end in {places[k] for k in accepted}:
                         spans[r].append((start, end, "model"))
                 order = {kind: k for k, (kind, *_) in enumerate(KINDS)}
                 rows = [[{"kind": kind, "start": a, "end": b} for a, b, kind in
