@@ -1,9 +1,15 @@
-"""Published tables: Parquet and CSV sinks, checksums, manifest and build version.
+"""Published tables: builds of Parquet and CSV files that take effect as a whole.
 
-A table counts as published only when its write committed: Spark's file
-committer writes a ``_SUCCESS`` marker last, so a folder without it (an
-interrupted write) is treated as absent and rebuilt. Outputs are written
-under a folder given by the caller.
+A build writes its tables to a folder of its own. A release, written last, holds
+the manifest of all tables and the build version; releases are numbered, and
+readers use the newest complete one. So a build that stops, at whatever point,
+changes nothing that readers find. Below the location:
+
+    builds/<build>/parquet/<table>.parquet, builds/<build>/csv/<table>.csv
+    releases/<number>/manifest.parquet, manifest.csv, version.json
+
+A folder counts as complete when Spark's file committer has left its
+``_SUCCESS`` marker, which it writes last.
 """
 
 from __future__ import annotations
@@ -13,11 +19,14 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from regiondex.session import checkpoint_dir
+from regiondex.sources.folders import exists, names_in, remove_own
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
@@ -42,7 +51,6 @@ def publish_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(PUBLISH_DIR_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    from regiondex.session import checkpoint_dir
     return f"{checkpoint_dir(spark)}/published"
 
 
@@ -60,11 +68,7 @@ def csv_path(root: str, name: str) -> str:
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -94,14 +98,24 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
+# Every value is quoted, quotes are doubled and outer white space stays, so any text survives.
+CSV_FORMAT = {"header": True, "escape": '"', "quoteAll": True, "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False, "dateFormat": "yyyy-MM-dd",
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
-    """Replace the headered CSV at ``path`` (quotes escaped by doubling)."""
-    (df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", CSV_FILE_ROWS).option("escape", '"')
-     .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
-     .csv(path))
+    """Replace the headered CSV at ``path``."""
+    df.write.mode("overwrite").options(**CSV_FORMAT).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
     return path
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``write_csv`` wrote, with the given types; empty text reads as null."""
+    return (spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", True).option("enforceSchema", False)
+            .option("mode", "FAILFAST").csv(path))
+
+
 def csv_checksum(spark: SparkSession, path: str) -> str:
     """SHA-256 over the sorted SHA-256s of a CSV output's part files; "" if unreadable.
 
@@ -137,97 +151,207 @@ def schema_json(df: DataFrame) -> str:
     return json.dumps([{"name": f.name, "type": f.dataType.simpleString()} for f in df.schema])
 
 
-def read_manifest(spark: SparkSession, root: str) -> list[dict]:
-    """Rows of the published manifest (one per table); none before the first build.
+def current_release(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete release, or None before the first."""
+    for number in reversed(names_in(spark, f"{root}/releases")):
+        if is_committed(spark, f"{root}/releases/{number}/manifest.parquet"):
+            return f"{root}/releases/{number}"
+    return None
 
-    A manifest that exists but doesn't read raises an error, so that a build
-    never replaces it by one that lacks the earlier tables.
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The manifest that is in effect (one row per table), or None before the first release.
+
+    One that is complete but doesn't read raises an error, so that a build never
+    replaces it by one that lacks the earlier tables.
     """
-    path = f"{root}/manifest.parquet"
-    if not is_committed(spark, path):
-        return []
-    df = read_published(spark, path, MANIFEST_SCHEMA)
+    release = current_release(spark, root)
+    if release is None:
+        return None
+    df = read_published(spark, f"{release}/manifest.parquet", MANIFEST_SCHEMA)
     if df is None:
-        raise RuntimeError(f"the manifest at {path} can't be read")
-    return [r.asDict() for r in df.collect()]
+        raise RuntimeError(f"the manifest of {release} can't be read")
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A published table as the release in effect names it, or None if it has none of that name."""
+    manifest = read_manifest(spark, root)
+    row = manifest.where(F.col("table") == name).first() if manifest is not None else None
+    return spark.read.parquet(row["parquet"]) if row else None
 
 
 VERSION_SCHEMA = "last_updated_unix long, last_updated_utc string, source string"
 
 
-def write_version(spark: SparkSession, root: str, at: dt.datetime, source: str | None = None) -> str:
-    """Write the one-row build version: epoch seconds, ISO UTC time and the input folder."""
-    at_utc = at.astimezone(dt.timezone.utc)
-    path = f"{root}/version.json"
-    row = [(int(at_utc.timestamp()), at_utc.strftime("%Y-%m-%dT%H:%M:%SZ"), source)]
-    spark.createDataFrame(row, VERSION_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
-    return path
+def _version_record(spark: SparkSession, root: str) -> dict:
+    release = current_release(spark, root)
+    if release is None:
+        return {}
+    try:
+        row = spark.read.schema(VERSION_SCHEMA).json(f"{release}/version.json").first()
+    except Exception:
+        return {}
+    return row.asDict() if row else {}
 
 
 def published_source(spark: SparkSession, root: str) -> str | None:
-    """The input folder of the last build published under ``root``, if recorded."""
-    path = f"{root}/version.json"
-    if not is_committed(spark, path):
-        return None
-    row = spark.read.schema(VERSION_SCHEMA).json(path).first()
-    return row["source"] if row else None
+    """The input folder of the build in effect under ``root``, if recorded."""
+    return _version_record(spark, root).get("source")
 
 
-def read_version(spark: SparkSession, root: str, tz: str = "UTC") -> str:
-    """Build time shown in zone ``tz`` ("yyyy-MM-dd HH:mm zzz"), or "Unknown"."""
-    path = f"{root}/version.json"
-    if not is_committed(spark, path):
-        return "Unknown"
+def read_version(spark: SparkSession, root: str, zone: str = "UTC", label: str | None = None) -> DataFrame:
+    """One row: the build time in seconds, and as text in a time zone ("07-04-2026 at 3:05 PM PT").
+
+    ``label`` follows the text; the zone's name is the default. Where no build was
+    published, or its version record is missing, damaged or without a time, the
+    text is "Unknown" and the seconds are null.
+    """
+    seconds, text = _version_record(spark, root).get("last_updated_unix"), "Unknown"
+    if seconds is not None:
+        at = dt.datetime.fromtimestamp(seconds, ZoneInfo(zone))
+        text = f"{at:%m-%d-%Y} at {at.hour % 12 or 12}:{at:%M} {'PM' if at.hour >= 12 else 'AM'} {label or zone}"
+    return spark.createDataFrame([(seconds, text)], "last_updated_unix long, last_updated string")
+
+
+class Build:
+    """Tables written by one build, in its own folder; no reader finds them before the release."""
+
+    def __init__(self, spark: SparkSession, folder: str, at: dt.datetime):
+        self.spark, self.folder, self.at = spark, folder, at.astimezone(dt.timezone.utc)
+        self.rows: dict[str, dict] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """A table that this build has stored already."""
+        if name not in self.rows:
+            raise LookupError(f"this build has no table {name}")
+        return self.spark.read.parquet(self.rows[name]["parquet"])
+
+    def store(self, name: str, df: DataFrame, description: str | None) -> None:
+        """Write a table as Parquet and CSV and note its manifest row."""
+        pq, csv = parquet_path(self.folder, name), csv_path(self.folder, name)
+        stored = self.spark.read.parquet(write_parquet(df, pq))
+        write_csv(stored, csv)
+        self.rows[name] = {"table": name, "file": csv, "parquet": pq, "rows": stored.count(),
+                           "columns": len(stored.columns), "sha256": csv_checksum(self.spark, csv),
+                           "schema_json": schema_json(stored), "description": description, "generated_utc": self.at}
+
+
+# Builds a table, given the build it belongs to, whose earlier tables it may read.
+Builder = Callable[[Build], DataFrame]
+
+
+class Publisher:
+    """Publishes builds to one location, each in one step."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        checkpoint_dir(spark)
+        self.spark, self.root = spark, root.rstrip("/")
+        self.made: list[str] = []
+
+    def write(self, builders: Mapping[str, tuple[Builder, str | None]], at: dt.datetime) -> Build:
+        """Build and store the tables, in order, without making them visible.
+
+        A table that can't be built or written is left out and logged. Raises when
+        all of them fail.
+        """
+        folder = f"{self.root}/builds/{at.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.made.append(folder)
+        build, failures = Build(self.spark, folder, at), {}
+        for name, (make, description) in builders.items():
+            try:
+                build.store(name, make(build), description)
+            except Exception as exc:
+                failures[name] = repr(exc)
+                LOG.warning("table %s was not published: %r", name, exc)
+        if not build.rows:
+            raise RuntimeError(f"no table was published: {failures}")
+        return build
+
+    def release(self, build: Build, source: str | None = None) -> DataFrame:
+        """Make the build's tables, the manifest and the version visible in one step; returns the manifest.
+
+        Tables that the build lacks keep their earlier manifest rows and files.
+        """
+        earlier = read_manifest(self.spark, self.root)
+        rows = {r["table"]: r.asDict() for r in (earlier.collect() if earlier is not None else [])} | build.rows
+        numbers = names_in(self.spark, f"{self.root}/releases")
+        path = f"{self.root}/releases/{int(numbers[-1]) + 1 if numbers else 1:010d}"
+        version = [(int(build.at.timestamp()), build.at.strftime("%Y-%m-%dT%H:%M:%SZ"), source)]
+        self.spark.createDataFrame(version, VERSION_SCHEMA).coalesce(1).write.json(f"{path}/version.json")
+        manifest = self.spark.createDataFrame(
+            [tuple(rows[name][f.name] for f in MANIFEST_SCHEMA) for name in sorted(rows)], MANIFEST_SCHEMA).coalesce(1)
+        write_csv(manifest, f"{path}/manifest.csv")
+        manifest.write.parquet(f"{path}/manifest.parquet")  # its marker puts the release in effect
+        return self.spark.read.parquet(f"{path}/manifest.parquet")
+
+    def publish(self, builders: Mapping[str, tuple[Builder, str | None]], at: dt.datetime,
+                source: str | None = None) -> DataFrame:
+        """Write a build and release it; returns the manifest."""
+        return self.release(self.write(builders, at), source)
+
+    def unused_builds(self) -> list[str]:
+        """Build folders of which the release in effect uses no table: replaced, failed and stopped ones."""
+        manifest = read_manifest(self.spark, self.root)
+        used = {r["parquet"] for r in manifest.select("parquet").collect()} if manifest is not None else set()
+        folders = [f"{self.root}/builds/{name}" for name in names_in(self.spark, f"{self.root}/builds")]
+        return [f for f in folders if not any(path.startswith(f"{f}/") for path in used)]
+
+    def remove_unused(self) -> list[str]:
+        """Delete the unused builds that this publisher made; returns those of others, which stay.
+
+        Call it when no reader works on a replaced build any more.
+        """
+        unused = self.unused_builds()
+        for folder in set(unused) & set(self.made):
+            remove_own(self.spark, folder)
+        return [f for f in unused if f not in self.made]
+
+
+def rows_digest(df: DataFrame) -> tuple:
+    """Count and hash sums of the rows: equal for the same rows in any order, repeated rows counted.
+
+    Null and empty text are alike.
+    """
+    cells = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns]
+    sums = [F.sum(F.xxhash64(F.lit(salt), *cells).cast("decimal(38,0)")) for salt in (1, 2)]
+    return tuple(df.agg(F.count("*"), *sums).first())
+
+
+def _or_none(read: Callable):
+    """What ``read`` returns, or None if what it reads is missing or damaged."""
     try:
-        row = (spark.read.schema(VERSION_SCHEMA).json(path)
-               .select(F.date_format(F.from_utc_timestamp(F.timestamp_seconds("last_updated_unix"), tz),
-                                     "yyyy-MM-dd HH:mm").alias("t")).first())
-    except Exception:
-        return "Unknown"
-    return f"{row['t']} {tz}" if row and row["t"] else "Unknown"
+        return read()
+    except Exception as exc:
+        LOG.warning("a published file doesn't read: %r", exc)
+        return None
+
+
+CHECK_SCHEMA = ("table string, manifest_rows long, parquet_rows long, csv_rows long, checksum_ok boolean, "
+                "schema_ok boolean, content_ok boolean, is_valid boolean")
 
 
-def publish_tables(spark: SparkSession, root: str,
-                   builders: Mapping[str, tuple[Callable[[], DataFrame], str]],
-                   at: dt.datetime, source: str | None = None) -> DataFrame:
-    """Publish each table as Parquet and CSV, then the manifest and the version.
+def verify_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Hold every published table against its manifest row; one row per table.
 
-    ``builders`` maps a table name to (build function, description). A table
-    whose build or write fails keeps its earlier manifest row and files: each
-    build writes to a folder of its own, and the manifest names the new one
-    last. The others still publish, and failures are logged. Raises when
-    nothing is published.
+    Counts are null, and flags false, where a file is missing or damaged; the
+    other tables are checked all the same. ``content_ok`` means that the CSV output,
+    read with the recorded types, has the same rows as the Parquet output in any order.
+    Nothing is changed. Empty before the first release.
     """
-    from regiondex.session import checkpoint_dir
-    checkpoint_dir(spark)
-    earlier = {r["table"]: r for r in read_manifest(spark, root)}
-    generated = at.astimezone(dt.timezone.utc)
-    build_id = f"{generated:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    rows: dict[str, dict] = dict(earlier)
-    published = []
-    failures = {}
-    for name, (build, description) in builders.items():
-        pq, csv = parquet_path(f"{root}/builds/{build_id}", name), csv_path(f"{root}/builds/{build_id}", name)
-        try:
-            write_parquet(build(), pq)
-            stored = spark.read.parquet(pq)
-            write_csv(stored, csv)
-            rows[name] = {"table": name, "file": csv, "parquet": pq, "rows": stored.count(),
-                          "columns": len(stored.columns), "sha256": csv_checksum(spark, csv),
-                          "schema_json": schema_json(stored), "description": description,
-                          "generated_utc": generated}
-            published.append(name)
-        except Exception as exc:
-            failures[name] = repr(exc)
-            LOG.warning("table %s was not published: %r", name, exc)
-    if not published:
-        raise RuntimeError(f"no table was published: {failures}")
-    manifest = spark.createDataFrame([tuple(r[f.name] for f in MANIFEST_SCHEMA) for r in rows.values()],
-                                     MANIFEST_SCHEMA)
-    write_parquet(manifest.coalesce(1), f"{root}/manifest.parquet")
-    write_csv(manifest.coalesce(1), f"{root}/manifest.csv")
-    write_version(spark, root, at, source)
-    return spark.read.parquet(f"{root}/manifest.parquet")
+    manifest = read_manifest(spark, root)
+    found = []
+    for row in manifest.collect() if manifest is not None else []:
+        table = _or_none(lambda: spark.read.parquet(row["parquet"]))
+        stored = _or_none(lambda: rows_digest(table)) if table is not None else None
+        types = ", ".join(f"`{c['name']}` {c['type']}" for c in json.loads(row["schema_json"]))
+        text = _or_none(lambda: rows_digest(read_csv(spark, row["file"], T.StructType.fromDDL(types))))
+        flags = (bool(row["sha256"]) and csv_checksum(spark, row["file"]) == row["sha256"],
+                 table is not None and schema_json(table) == row["schema_json"],
+                 stored is not None and stored == text)
+        counts = (row["rows"], stored and stored[0], text and text[0])
+        found.append((row["table"], *counts, *flags, all(flags) and len(set(counts)) == 1))
+    return spark.createDataFrame(found, CHECK_SCHEMA)
 
 
 def search_manifest(manifest: DataFrame, pattern: str = "", folder: str | None = None) -> DataFrame:

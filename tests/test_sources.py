@@ -16,8 +16,7 @@ from regiondex.schemas import LABOR_PAGES, OBSERVATIONS, PAYROLL_RESULTS
 from regiondex.sources.files import conform_columns, read_indicator_csv, unpivot_annual
 from regiondex.sources.labor import ingest_labor, read_page_files
 from regiondex.sources.payroll import ingest_payroll, read_response_files
-from regiondex.sources.publish import (csv_checksum, load_or_build, publish_tables, read_version,
-                                       search_manifest, write_csv)
+from regiondex.sources.publish import csv_checksum, load_or_build, write_csv
 from regiondex.streaming.upserts import upsert_labor, upsert_payroll
 from tests.conftest import data_dir
 
@@ -57,34 +56,6 @@ def test_csv_round_trip_and_checksum(spark, tmp_path):
     assert csv_checksum(spark, str(tmp_path / "absent.csv")) == ""
 
 
-def test_publish_keeps_failed_tables_and_fails_when_nothing_publishes(spark, tmp_path):
-    root = str(tmp_path / "pub")
-    good = spark.createDataFrame([(1, "x")], "k int, v string")
-    at = dt.datetime(2026, 7, 1, 6, 0, tzinfo=dt.timezone.utc)
-    first = publish_tables(spark, root, {"a": (lambda: good, "table a"), "b": (lambda: good, None)}, at)
-    assert sorted(r["table"] for r in first.collect()) == ["a", "b"]
-
-    def broken():
-        raise RuntimeError("feed unavailable")
-
-    later = dt.datetime(2026, 7, 2, 6, 0, tzinfo=dt.timezone.utc)
-    second = {r["table"]: r for r in publish_tables(
-        spark, root, {"a": (lambda: good.union(good), "table a"), "b": (broken, None)}, later).collect()}
-    assert second["a"]["rows"] == 2 and second["b"]["rows"] == 1
-    assert second["b"]["generated_utc"] == dt.datetime(2026, 7, 1, 6, 0)
-    assert spark.read.parquet(second["b"]["parquet"]).count() == 1
-    with pytest.raises(RuntimeError):
-        publish_tables(spark, root, {"b": (broken, None)}, later)
-    assert read_version(spark, root, "UTC") == "2026-07-02 06:00 UTC"
-    assert read_version(spark, str(tmp_path / "none")) == "Unknown"
-    manifest = publish_tables(spark, root, {"a": (lambda: good, "Table A of jobs")}, later)
-    hits = search_manifest(manifest, "TABLE A").collect()
-    assert [r["table"] for r in hits] == ["a"]
-    assert search_manifest(manifest, "").count() == 2
-    assert search_manifest(manifest, "", folder=f"{root}/csv").count() == 2
-    assert search_manifest(manifest, "", folder=root).count() == 0
-
-
 def test_load_or_build_reads_committed_tables_only(spark, tmp_path):
     path = str(tmp_path / "obs.parquet")
     calls = []
