@@ -95,21 +95,23 @@ def point_date(point) -> F.Column:
     return F.when(ok, F.make_date(year, month.cast("int"), F.lit(1)))
 
 
-def snapshot_points(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def snapshot_points(snapshots: DataFrame, keep: tuple[str, ...] = (), version: tuple[str, ...] = ()) -> DataFrame:
     """Explode snapshots to one row per series and month, first listed point wins.
 
+    Where a series has several snapshots, ``version`` names the columns that tell them apart.
+
     Skips annual averages and points whose year or month name does not read.
     Columns: series_id, date, thousands (the first point's value, null when it
     does not parse), keep. All aggregate buffers are fixed-width, so the
     per-month choice is a hash aggregate.
     """
     points = (snapshots
-              .select("series_id", *keep, F.posexplode("data").alias("pos", "p"))
-              .select("series_id", *keep, "pos", point_date(F.col("p")).alias("date"),
+              .select("series_id", *version, *keep, F.posexplode("data").alias("pos", "p"))
+              .select("series_id", *version, *keep, "pos", point_date(F.col("p")).alias("date"),
                       parse_thousands_text(F.col("p.value")).alias("thousands"))
               .where(F.col("date").isNotNull()))
     firsts = [F.min_by(c, "pos").alias(c) for c in keep]
-    return (points.groupBy("series_id", "date")
+    return (points.groupBy("series_id", *version, "date")
             .agg(F.min_by("thousands", "pos").alias("thousands"), *firsts))
 
 

@@ -28,7 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from regiondex.functions.columns import as_jobs
 from regiondex.schemas import LABOR_PAGES, PAYROLL_RESULTS
+from regiondex.sources.catalog import distinct_members
+from regiondex.sources.folders import names_in, remove_own
 from regiondex.sources.labor import RECORD_COLUMNS, one_per_record, page_records, typed_records
 from regiondex.sources.payroll import latest_snapshots, observations_from_snapshots
 from regiondex.sources.publish import is_committed
@@ -40,6 +43,9 @@ DEFAULT_BUCKETS = 16
 
 _TABLE = "series_id string, date date, value decimal(20,3), fetched_at timestamp, response_id bigint, bucket int"
 _VERSIONS = "series_id string, fetched_at timestamp, response_id bigint, bucket int"
+_LOG = (f"series_id string, fetched_at timestamp, response_id bigint, data {PAYROLL_RESULTS['data'].dataType.simpleString()}, "
+        "bucket int, batch_id int")
+_TOTALS = "region string, date date, value decimal(20,3), n_members int"
 
 
 def _version():
@@ -112,13 +118,21 @@ class PayrollUpsert:
         _mark(spark, self._marker("started", batch_id))
         if interrupted or (batch_id > 0 and (table is None or versions is None)):
             self._rebuild(spark)
+            self.rebuilt(spark, batch_id)
         else:
-            self._merge(spark, snaps, table, versions)
+            self._merge(spark, snaps, table, versions, batch_id)
         _mark(spark, self._marker("committed", batch_id))
 
+    def changing(self, spark: SparkSession, batch_id: int, old: DataFrame, new: DataFrame) -> None:
+        """Called before the observations ``old`` of some series give way to ``new``."""
+
+    def rebuilt(self, spark: SparkSession, batch_id: int) -> None:
+        """Called after the whole table was written anew from the log."""
+
     def _rebuild(self, spark: SparkSession) -> None:
         """Rewrite the table and the versions from every logged snapshot."""
-        logged = spark.read.parquet(self.log_path).drop("batch_id", "bucket")
+        # Batches of failed responses alone log nothing, so the schema is given.
+        logged = spark.read.schema(_LOG).parquet(self.log_path).drop("batch_id", "bucket")
         snaps = latest_snapshots(logged).withColumn("bucket", self._bucket()).checkpoint(eager=True)
         table = observations_from_snapshots(snaps, keep=("fetched_at", "response_id", "bucket"))
         table.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
@@ -126,7 +140,7 @@ class PayrollUpsert:
          .write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path))
 
     def _merge(self, spark: SparkSession, snaps: DataFrame, table: DataFrame | None,
-               versions: DataFrame | None) -> None:
+               versions: DataFrame | None, batch_id: int) -> None:
         table = table if table is not None else spark.createDataFrame([], _TABLE)
         versions = versions if versions is not None else spark.createDataFrame([], _VERSIONS)
         current = versions.select("series_id", _version().alias("_applied"))
@@ -141,6 +155,8 @@ class PayrollUpsert:
             return
         in_touched = F.col("bucket").isin(touched)
         fresh = observations_from_snapshots(winners, keep=("fetched_at", "response_id", "bucket"))
+        self.changing(spark, batch_id, table.where(in_touched).join(winners.select("series_id"), "series_id", "left_semi"),
+                      fresh)
         merged = (table.where(in_touched).join(winners.select("series_id"), "series_id", "left_anti")
                   .unionByName(fresh.select(*table.columns)))
         new_versions = (versions.where(in_touched).join(winners.select("series_id"), "series_id", "left_anti")
@@ -158,6 +174,66 @@ class PayrollUpsert:
              .write.mode("overwrite").parquet(f"{self.table_path}/bucket={bucket}"))
 
 
+class RegionalTotalsUpsert(PayrollUpsert):
+    """Keeps every region's monthly total current as payroll responses land.
+
+    A batch changes the totals by the difference between the observations that its
+    snapshots replace and those that they bring, so the other series aren't read.
+    Under ``out``, besides the observations: ``totals/<batch>``, each the whole table
+    after a batch; the newest complete one counts. It is written before the
+    observations change. So a batch that was cut off either finds both unchanged,
+    or its observations are rebuilt from the log and the totals summed from them.
+    """
+
+    def __init__(self, out: str, members: DataFrame, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(out, buckets)
+        self.members = distinct_members(members)
+        self.made: list[str] = []
+
+    def _stored(self, spark: SparkSession, before: float = float("inf")) -> DataFrame:
+        """(region, date, value, n_members) of the newest table; a null date holds the members with observations."""
+        path = f"{self.out}/totals"
+        for number in reversed(names_in(spark, path)):
+            if int(number) < before and is_committed(spark, f"{path}/{number}"):
+                return spark.read.parquet(f"{path}/{number}")
+        return spark.createDataFrame([], _TOTALS)
+
+    def _write(self, spark: SparkSession, batch_id: int, changes: DataFrame, earlier: DataFrame) -> None:
+        """``changes``: series_id, date, value and n, all signed."""
+        rows = changes.join(self.members, "series_id").select("region", "date", "value", F.col("n").alias("n_members"))
+        totals = (rows.unionByName(earlier).groupBy("region", "date")
+                  .agg(as_jobs(F.sum("value")).alias("value"), F.sum("n_members").cast("int").alias("n_members"))
+                  .where(F.col("n_members") > 0))
+        path = f"{self.out}/totals/{batch_id:010d}"
+        totals.write.mode("overwrite").parquet(path)
+        for replaced in self.made:
+            remove_own(spark, replaced)
+        self.made = [path]
+
+    @staticmethod
+    def _signed(observations: DataFrame, sign: int) -> DataFrame:
+        """The observations, and a row without a date for each series that has any."""
+        rows = observations.select("series_id", "date", as_jobs(F.col("value") * sign).alias("value"), F.lit(sign).alias("n"))
+        series = observations.select("series_id").distinct()
+        return rows.unionByName(series.select("series_id", F.lit(None).cast("date").alias("date"),
+                                              as_jobs(F.lit(0)).alias("value"), F.lit(sign).alias("n")))
+
+    def changing(self, spark: SparkSession, batch_id: int, old: DataFrame, new: DataFrame) -> None:
+        changes = self._signed(old, -1).unionByName(self._signed(new, 1))
+        self._write(spark, batch_id, changes, self._stored(spark, before=batch_id))
+
+    def rebuilt(self, spark: SparkSession, batch_id: int) -> None:
+        table = spark.read.schema(_TABLE).parquet(self.table_path)
+        self._write(spark, batch_id, self._signed(table, 1), spark.createDataFrame([], _TOTALS))
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """(region, date, value, n_members, n_expected) after the last batch."""
+        stored = self._stored(spark)
+        expected = stored.where(F.col("date").isNull()).select("region", F.col("n_members").alias("n_expected"))
+        return (stored.where(F.col("date").isNotNull()).join(expected, "region")
+                .select("region", "date", "value", "n_members", "n_expected"))
+
+
 class LaborUpsert:
     """Keeps the labour-force table current from landed pages, merging on record_id.
 
@@ -210,6 +286,17 @@ def upsert_payroll(spark: SparkSession, landing_path: str, out: str, checkpoint_
     return (spark.createDataFrame([], _TABLE) if table is None else table).drop("bucket")
 
 
+def upsert_totals(spark: SparkSession, landing_path: str, members: DataFrame, out: str, checkpoint_location: str,
+                  max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge landed payroll responses into the totals of the regions in ``members``; returns the totals.
+
+    The membership must not change between calls for the same ``out``.
+    """
+    sink = RegionalTotalsUpsert(out, members, buckets)
+    run_upsert(spark, landing_path, PAYROLL_RESULTS, sink, checkpoint_location, max_files_per_trigger)
+    return sink.totals(spark)
+
+
 def upsert_labor(spark: SparkSession, landing_path: str, out: str, checkpoint_location: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Merge landed labour-force pages into ``out/labor_force``; returns the table."""
