@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regiondex.constants import ANCHOR, NATION
+from regiondex.constants import ANCHOR, LOOKBACK_TIMEFRAMES, NATION
 from regiondex.functions.columns import as_jobs, compact_label, direction, index_to, pct_of
 from regiondex.operators.ranking import preview
 from regiondex.operators.regions import sum_series_complete, sum_series_outer, totals_and_members
@@ -77,19 +77,35 @@ def rest_of_nation(totals: DataFrame, nation: str = NATION, anchor: dt.date = AN
                     index_to(F.col("value"), F.col("_base")).alias("pct_change")))
 
 
-def member_change_sums(obs: DataFrame, members: DataFrame, months: int = 12) -> DataFrame:
+def member_changes(obs: DataFrame, members: DataFrame) -> DataFrame:
     """Difference each member series, then sum on months all members report.
 
-    Columns: region, date, monthly_change; only the last ``months`` calendar
-    months up to each region's latest kept month. A member's first month has
-    no change; it still counts as a member with observations.
+    Columns: region, date, monthly_change, over the whole history. A member's first
+    month has no change; it still counts as a member with observations.
     """
     changes = (period_change(obs, "series_id", drop_first=False)
                .select("series_id", "date", F.col("change").alias("value")))
-    kept = (totals_and_members(changes, members)
+    return (totals_and_members(changes, members)
             .where(F.col("n_valued") == F.col("n_expected"))
             .select("region", "date", F.col("value").alias("monthly_change")))
-    return trailing_window(kept, "region", months)
+
+
+def member_change_sums(obs: DataFrame, members: DataFrame, months: int = 12) -> DataFrame:
+    """The last ``months`` calendar months of ``member_changes``, up to each region's latest one."""
+    return trailing_window(member_changes(obs, members), "region", months)
+
+
+def changes_by_timeframe(changes: DataFrame, keys: list[str], timeframes=LOOKBACK_TIMEFRAMES) -> DataFrame:
+    """Repeat each row under every look-back timeframe that holds its date; adds ``timeframe``.
+
+    A timeframe runs from its first month through the key's latest one.
+    """
+    rows = changes.withColumn("_latest", F.max("date").over(Window.partitionBy(*keys)))
+    starts = F.array(*[F.struct(F.lit(name).alias("timeframe"),
+                                (F.lit(fixed) if fixed else F.add_months("_latest", -back)).alias("start"))
+                       for name, back, fixed in timeframes])
+    held = F.transform(F.filter(starts, lambda s: F.col("date") >= s["start"]), lambda s: s["timeframe"])
+    return rows.withColumn("timeframe", F.explode(held)).drop("_latest")
 
 
 def total_changes(index: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
@@ -168,6 +184,15 @@ def adjusted_job_change(spark: SparkSession, root: str) -> DataFrame:
     return trailing_window(_adjusted_history(spark, root), "region", 12)
 
 
+def job_change_timeframes(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly job change per region for every look-back timeframe, by both methods."""
+    t = tables(spark, root)
+    members = member_changes(observations(t), t.region_members).withColumn("method", F.lit("members"))
+    total = _adjusted_history(spark, root).drop("is_overridden").withColumn("method", F.lit("total"))
+    return changes_by_timeframe(members.unionByName(total), ["region", "method"]).select(
+        "region", "method", "timeframe", "date", "monthly_change")
+
+
 def job_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per region: largest gain and loss, recent mean, sign counts (whole history)."""
     return change_summary(_adjusted_history(spark, root), "region", "monthly_change").select(
