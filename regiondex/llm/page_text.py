@@ -8,15 +8,19 @@ before list items and table cells in aligned columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+#: What can follow a "<" in a page: a comment, a declaration, or a tag's name.
+MARKUP = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*+))")
+#: An attribute and its value, quoted or not, or only what lies between attributes.
+ATTRIBUTE = re.compile(r"[\s/]*+(?:([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?+|'([^']*+)'?+|([^\s>]*+)))?+)?+")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title noscript template iframe".split())
 HIDDEN = set("head script style title noscript template iframe datalist object".split())
@@ -44,34 +48,68 @@ class Element:
 
     __slots__ = ("name", "attributes", "children")
 
-    def __init__(self, name: str, attributes: str = "") -> None:
-        self.name, self.attributes, self.children = name, attributes, []
-
-    def get(self, name: str) -> str | None:
-        for key, value in ATTRIBUTE.findall(self.attributes):
-            if key.lower() == name:
-                return unescape(value.strip("\"'"))
-        return None
+    def __init__(self, name: str, attributes: dict[str, str] | None = None) -> None:
+        self.name, self.attributes, self.children = name, attributes or {}, []
 
     def hidden(self) -> bool:
         if self.name in HIDDEN:
             return True
         if not self.attributes:
             return False
-        style = (self.get("style") or "").lower().replace(" ", "")
-        return (self.get("hidden") is not None or "display:none" in style or "visibility:hidden" in style
-                or self.name == "input" and (self.get("type") or "").lower() == "hidden")
+        style = self.attributes.get("style", "").lower().replace(" ", "")
+        return ("hidden" in self.attributes or "display:none" in style or "visibility:hidden" in style
+                or self.name == "input" and self.attributes.get("type", "").lower() == "hidden")
+
+
+class Tag(NamedTuple):
+    """A tag of a page, or what stands between "<" and ">" without being one (no name)."""
+
+    start: int
+    end: int
+    name: str = ""
+    closes: bool = False
+    attributes: dict[str, str] | None = None
+    empty: bool = False
+
+
+def next_tag(html: str, at: int) -> Tag | None:
+    """The first markup from ``at`` on; every character is read once.
+
+    As in browsers, what isn't closed before the page ends is markup to the end.
+    """
+    found = MARKUP.search(html, at)
+    if not found:
+        return None
+    if found[1] or found[2]:
+        end = html.find("-->" if found[1] else ">", found.end())
+        return Tag(found.start(), len(html) if end < 0 else end + (3 if found[1] else 1))
+    attributes, place = {}, found.end()
+    while place < len(html) and html[place] != ">":
+        part = ATTRIBUTE.match(html, place)
+        if part[1]:
+            attributes.setdefault(part[1].lower(), unescape(part[2] or part[3] or part[4] or ""))
+        place = part.end()
+    if place >= len(html):
+        return Tag(found.start(), len(html))
+    return Tag(found.start(), place + 1, found[4].lower(), bool(found[3]), attributes, html[place - 1] == "/")
 
 
 def parse(html: str) -> Element:
     """The element tree of a page; any text gives one."""
     root = Element("html")
     stack, at = [root], 0
+    opened = Counter()  # how many elements of each name are on the stack
+
+    def leave(k: int) -> None:
+        opened.subtract(x.name for x in stack[k:])
+        del stack[k:]
 
     def close(names: set[str], within: set[str]) -> None:
+        if not any(opened[name] for name in names):
+            return
         for k in range(len(stack) - 1, 0, -1):
             if stack[k].name in names:
-                del stack[k:]
+                leave(k)
                 return
             if stack[k].name in within:
                 return
@@ -87,16 +125,16 @@ def parse(html: str) -> Element:
         stack[-1].children.append(node)
 
     while at < len(html):
-        tag = TOKEN.search(html, at)
-        text = html[at:tag.start() if tag else len(html)]
+        tag = next_tag(html, at)
+        text = html[at:tag.start if tag else len(html)]
         if text:
             add(unescape(text))
         if not tag:
             break
-        at, name = tag.end(), (tag[2] or "").lower()
+        at, name = tag.end, tag.name
         if not name:
             continue
-        if tag[1]:
+        if tag.closes:
             close({name}, {"td", "th", "table"} - {name} if name not in FRAMES else {"table"} - {name})
             continue
         if name in BLOCKS:
@@ -104,32 +142,39 @@ def parse(html: str) -> Element:
         if name in IMPLIED:
             close(*IMPLIED[name])
         if name in PARTS:
-            frame = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name in PARTS[name]), None)
-            if frame is not None:
-                del stack[frame + 1:]
-                if name in ("td", "th") and stack[-1].name != "tr":
-                    row = Element("tr")
-                    add(row)
-                    stack.append(row)
+            if not opened["table"]:
+                # Outside of a table, its parts are text like any other.
+                continue
+            leave(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].name in PARTS[name]) + 1)
+            if name in ("td", "th") and stack[-1].name != "tr":
+                row = Element("tr")
+                add(row)
+                stack.append(row)
+                opened["tr"] += 1
         elif stack[-1].name in FRAMES:
             if name == "form":
                 # A form around cells doesn't contain them.
                 continue
             if name == "table":
                 close({"table"}, set())
-        undrawn = name in UNDRAWN and any(x.name == "svg" for x in stack)
-        element = Element(name, " hidden" if undrawn else tag[3])
+        undrawn = name in UNDRAWN and opened["svg"] > 0
+        element = Element(name, {"hidden": ""} if undrawn else tag.attributes)
         add(element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             raw = html[at:end.start() if end else len(html)]
             element.children.append(unescape(raw) if name == "textarea" else raw)
             at = end.end() if end else len(html)
-        elif name not in VOID and not tag[3].rstrip().endswith("/"):
+        elif name not in VOID and not tag.empty:
             stack.append(element)
+            opened[name] += 1
     return root
 
 
+#: Lays out an element: yields the parts whose lines it needs, gets them, and returns its own lines.
+Layout = Generator[Element, list[str], list[str]]
+
+
 class Page:
     """Lines of text, built from pieces of running text and line breaks."""
 
@@ -159,8 +204,8 @@ class Page:
         self.lines += [((marker if k == 0 else indent) + x).rstrip() for k, x in enumerate(lines)]
 
 
-def _table(table: Element) -> list[str]:
-    rows, outside = [], [table]
+def _table(table: Element) -> Layout:
+    rows, outside = [], []
     todo = list(reversed(table.children))
     while todo:
         x = todo.pop()
@@ -168,18 +213,40 @@ def _table(table: Element) -> list[str]:
             continue
         if x.name == "tr":
             cells = [c for c in x.children if isinstance(c, Element) and c.name in ("td", "th") and not c.hidden()]
-            rows.append([" ".join(filter(None, layout(c))) for c in cells])
+            row = []
+            for cell in cells:
+                row.append(" ".join(filter(None, (yield cell))))
+            rows.append(row)
         elif x.name in ("thead", "tbody", "tfoot"):
             todo += reversed(x.children)
         else:
             outside.append(x)
     widths = [max(len(r[k]) for r in rows if k < len(r)) for k in range(max(map(len, rows), default=0))]
-    lines = [line for x in outside[1:] for line in layout(x)]
+    lines = []
+    for x in outside:
+        lines += yield x
     return lines + ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row)]
 
 
 def layout(root: Element) -> list[str]:
-    """The lines that an element shows."""
+    """The lines that an element shows.
+
+    Parts with lines of their own (items, cells) are laid out on a stack, as pages can
+    nest them deeper than Python calls functions.
+    """
+    running, lines = [_lines(root)], None
+    while running:
+        try:
+            part = running[-1].send(lines)
+            running.append(_lines(part))
+            lines = None
+        except StopIteration as done:
+            running.pop()
+            lines = done.value
+    return lines
+
+
+def _lines(root: Element) -> Layout:
     page = Page()
     # Entries are nodes to show, or functions to call once the nodes before them are shown.
     todo = list(reversed(root.children))
@@ -196,10 +263,10 @@ def layout(root: Element) -> list[str]:
             page.lines.append(page.line.rstrip())
             page.line = ""
         elif x.name == "img":
-            page.write(x.get("alt") or "")
+            page.write(x.attributes.get("alt", ""))
         elif x.name == "table":
             page.end(blank=True)
-            page.add(_table(x))
+            page.add((yield from _table(x)))
             page.end(blank=True)
         elif x.name == "pre":
             page.end(blank=True)
@@ -210,7 +277,7 @@ def layout(root: Element) -> list[str]:
             page.add(_plain(x).strip("\n").split("\n"))
         elif x.name in LINES:
             page.end()
-            page.write(x.get("label") or "" if x.name == "optgroup" else "")
+            page.write(x.attributes.get("label", "") if x.name == "optgroup" else "")
             page.end()
             todo.append(page.end)
             todo += reversed(x.children)
@@ -221,7 +288,7 @@ def layout(root: Element) -> list[str]:
                 if isinstance(item, Element) and not item.hidden():
                     number += 1
                     marker = f"{number}. " if x.name == "ol" else "- "
-                    page.add(layout(item), " " * len(marker), marker)
+                    page.add((yield item), " " * len(marker), marker)
                 elif isinstance(item, str) and item.strip():
                     page.add([" ".join(item.split())])
             page.end(blank=True)

@@ -63,30 +63,47 @@ def _telling(row: np.ndarray, feature: np.ndarray, best: np.ndarray) -> np.ndarr
     return LEAST_FACTOR + np.abs(odds)
 
 
-def fit(graded: DataFrame, most: int = 6000, steps: int = 150, penalty: float = 1e-4) -> OrdinalModel:
-    """Fit on ``graded`` (doc_id, text, grade from 0 up), at most ``most`` rows of it.
+def counted_features(docs: DataFrame) -> DataFrame:
+    """(doc_id, grade, feature, value): each text's features and their weight in it, as 32-bit values."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, words in column_words(batch.column(2), lower=True):
+                n = np.diff(words.offsets)
+                own = np.repeat(np.arange(end - row), n)
+                key, count = np.unique((own * FEATURES + features(words)).ravel(), return_counts=True)
+                value = (count / np.sqrt(n[key // FEATURES])).astype("<f4")
+                ends = np.searchsorted(key, np.arange(end - row + 1) * FEATURES)
+                parts = [((key[a:b] % FEATURES).astype("<i4").tobytes(), value[a:b].tobytes())
+                         for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row),
+                     *(pa.array(x, pa.binary()) for x in zip(*parts, strict=True))],
+                    names=["doc_id", "grade", "feature", "value"])
+
+    return docs.select("doc_id", "grade", "text").mapInArrow(run, "doc_id long, grade int, feature binary, value binary")
+
+
+def fit(docs: DataFrame, grades: DataFrame, most: int = 6000, steps: int = 150, penalty: float = 1e-4) -> OrdinalModel:
+    """Fit on at most ``most`` documents of ``docs`` (doc_id, text) that have a grade.
 
-    The sample is the rows with the least hash of doc_id, so it's the same in
-    every run. Rows without a grade are left out. With fewer than two grades,
-    all weights are 0.
+    ``grades`` holds doc_id and a grade from 0 up; rows without either are left
+    out, and of several grades of a document the lowest counts. The sample is chosen
+    from them before any text is read: the ids with the least hash, so it's the same in
+    every run. Only the features of the chosen texts reach the driver, at most 2**18
+    for each, however long a text is. With fewer than two grades, all weights are 0.
     """
-    rows = (graded.where("grade is not null").select("doc_id", "text", "grade")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).toArrow())
+    sample = (grades.where("doc_id is not null and grade is not null").groupBy("doc_id")
+              .agg(F.min("grade").cast("int").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    rows = counted_features(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).toArrow().sort_by(
+        [("doc_id", "ascending"), ("feature", "ascending")])
     grade = rows.column("grade").to_numpy().astype(np.int64)
     top = int(grade.max()) if len(grade) else 0
     if len(np.unique(grade)) < 2:
         return OrdinalModel(np.zeros(FEATURES), np.arange(max(top, 1), dtype=float))
-    owner, feature, value, done = [], [], [], 0
-    for chunk in rows.column("text").chunks:
-        for row, end, words in column_words(chunk, lower=True):
-            n = np.diff(words.offsets)
-            own = np.repeat(np.arange(end - row), n)
-            key, count = np.unique((own * FEATURES + features(words)).ravel(), return_counts=True)
-            owner.append(key // FEATURES + done + row)
-            feature.append(key % FEATURES)
-            value.append(count / np.sqrt(n[key // FEATURES]))
-        done += len(chunk)
-    owner, feature, value = map(np.concatenate, (owner, feature, value))
+    found = rows.column("feature").to_pylist()
+    owner = np.repeat(np.arange(len(grade)), [len(x) // 4 for x in found])
+    feature = np.frombuffer(b"".join(found), "<i4").astype(np.int64)
+    value = np.frombuffer(b"".join(rows.column("value").to_pylist()), "<f4").astype(float)
     factor = _telling(owner, feature, (grade == top).astype(float))
     value *= factor[feature]
 
@@ -138,15 +155,13 @@ def grade(docs: DataFrame, model: OrdinalModel, least: float = 0.6) -> DataFrame
         run, "doc_id long, expected_grade double, tail_probability double, kept boolean")
 
 
-def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rated documents: 2 for good ones, one less if of low quality, one less if toxic."""
-    rated = labels.where("quality is not null and toxic is not null").groupBy("doc_id").agg(
-        F.min(F.col("quality") + 1 - F.col("toxic")).alias("grade"))
-    return docs.select("doc_id", "text").join(rated, "doc_id")
+def document_grades(labels: DataFrame) -> DataFrame:
+    """(doc_id, grade) of rated documents: 2 for good ones, one less if of low quality, one less if toxic."""
+    return labels.where("quality is not null and toxic is not null").select(
+        "doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
 
 
 def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected quality grade of every document, from the rated ones."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return grade(docs, fit(graded_documents(docs, labels)))
+    return grade(docs, fit(docs, document_grades(spark.read.parquet(f"{folder}/labels.parquet"))))

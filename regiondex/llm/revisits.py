@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 #: Headers that describe the stored body, which an answer without one can't change.
 FIXED = ["content-encoding", "content-length", "content-range", "content-type", "transfer-encoding", "connection"]
 #: Query parameters that don't change a page.
-TRACKING = r"(?<=[?&])(?:utm_[a-z]+|ref|gclid|fbclid)=[^&#]*&?"
+TRACKING = r"(?<=[?&])(?:utm_[a-z]+|gclid|fbclid)=[^&#]*&?"
 
 
 def canonical_url(url: Column) -> Column:
@@ -66,7 +66,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     "resolved", "changed" if an ETag or else a Last-Modified date differs, or
     "missing" if no earlier response exists; only resolved ones have a body. Of
     responses at the same time, the largest record_id counts. Revisits without
-    a url or date are missing. record_id is unique among responses.
+    a url or date are missing. Responses of the same record_id are copies; repeated
+    revisits each get a row.
     """
     rows = records.where(F.col("type").isin("response", "revisit")).select(
         "record_id", "type", canonical_url(F.col("url")).alias("url"), "date",
@@ -74,8 +75,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     usable = F.col("url").isNotNull() & F.col("date").isNotNull()
     found = latest_response(rows.where(usable | (F.col("type") == "revisit")))
     found = found.withColumn("source_id", F.when(usable, F.col("source_id")))
-    sources = records.where("type = 'response'").select(
-        F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), "body")
+    # The join brings the copies of a response together anyway; one of them stands for all.
+    sources = records.where("type = 'response'").groupBy(F.col("record_id").alias("source_id")).agg(
+        F.first("headers").alias("stored"), F.first("body").alias("body"))
     # Kept out of the join, revisits without a source don't meet in one task.
     alone = found.where("source_id is null").withColumns({"stored": F.lit(None).cast("string"),
                                                           "body": F.lit(None).cast("string")})
@@ -83,7 +85,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         {"own": header_map(F.col("headers")), "full": header_map(F.col("stored"))})
 
     def differs(name: str) -> Column:
-        return F.col("own")[name] != F.col("full")[name]
+        # An answer without a body compares weakly: W/"1" and "1" are the same.
+        own, full = (F.regexp_replace(F.col(side)[name], "^W/", "") for side in ("own", "full"))
+        return own != full
 
     changed = F.coalesce(differs("etag"), differs("last-modified"), F.lit(False))
     status = F.when(F.col("source_id").isNull(), "missing").when(changed, "changed").otherwise("resolved")
