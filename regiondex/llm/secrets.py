@@ -2,15 +2,17 @@
 
 Every run of key-like characters is a candidate. A small convolutional network
 reads it piece by piece, each with the characters around it, and gives the
-probability of a secret. It's trained on labelled pieces and calibrated on
-held-out ones. It accepts what is more likely a secret than not, and less likely
+probability of a secret. It's trained on labelled pieces, and on keys and key-like
+names of many forms made up for practice, and calibrated on held-out ones. It accepts what is more likely a secret than not, and less likely
 pieces too where the wanted share of the held-out secrets needs it.
 """
 
 from __future__ import annotations
 
 import heapq
+import random
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 KINDS = (("assign", ASSIGN, 2, 12), ("access", re.compile("AKIA[A-Z0-9]{14,}"), 0, 18),
          ("hex", re.compile("[0-9a-f]{16,}"), 0, 16))
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 #: Characters read before a piece of a candidate and in all, and the sizes of the network.
 BEFORE, WIDTH, EMBED, SPAN, FILTERS = 16, 56, 6, 5, 16
 #: Characters of a piece; as many are read after it as before.
@@ -87,7 +89,7 @@ def _matrix(contexts: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(contexts), dtype=np.uint8).reshape(-1, WIDTH) & 127
 
 
-def train(labelled: list[tuple[bytes, int]], recall: float = 0.98, epochs: int = 30) -> Network:
+def train(labelled: list[tuple[bytes, int]], recall: float = 0.98, epochs: int = 20) -> Network:
     """Fit on (context, 1 for a secret or 0); every fourth pair is held out for calibration and threshold.
 
     Without both classes among the pairs, the network accepts nothing.
@@ -131,6 +133,57 @@ def train(labelled: list[tuple[bytes, int]], recall: float = 0.98, epochs: int =
     return net._replace(threshold=min(0.5, float(found[int((1 - recall) * len(found))]) - 1e-5))
 
 
+#: Alphabets of the keys made up for practice, and what some keys start with.
+ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits,
+             string.ascii_lowercase + string.digits, "0123456789ABCDEF", string.ascii_letters, string.ascii_letters + string.digits + "-_")
+PREFIXES = ("", "", "", "", "sk_", "pk-", "key.", "id_", "xo-", "v1.")
+
+
+def _key(rng: random.Random) -> str:
+    return rng.choice(PREFIXES) + "".join(rng.choices(rng.choice(ALPHABETS), k=rng.randrange(14, 56)))
+
+
+def _name(rng: random.Random, words: list[str]) -> str:
+    """A long name as people write it: a path, an address, an identifier, a date or number, a ruler."""
+    parts, number = rng.choices(words, k=rng.randrange(2, 7)), str(rng.randrange(10 ** rng.randrange(1, 9)))
+    form = rng.randrange(8)
+    if form == 0:
+        return rng.choice("-=._") * rng.randrange(12, 60)
+    if form == 1:
+        return "".join(x.capitalize() for x in parts) + rng.choice(("", number))
+    if form == 2:
+        return f"{parts[0]}-20{rng.randrange(10, 30)}-{rng.randrange(10, 13)}-{rng.randrange(10, 29)}.{parts[1]}"
+    if form == 3:
+        return "www." + rng.choice(("", "-")).join(parts[:2]) + ".com/" + "/".join(parts[2:])
+    if form == 4:
+        return rng.choice("-.").join(str(rng.randrange(10 ** rng.randrange(2, 5))) for _ in range(rng.randrange(3, 6)))
+    if form == 5:
+        long = "".join(parts) + rng.choice(("", "", "."))
+        return long.upper() if rng.random() < 0.7 else long
+    parts.insert(rng.randrange(len(parts) + 1), rng.choice(("", number)))
+    return rng.choice("/_.-").join(filter(None, parts))
+
+
+def practice(labelled: list[tuple[bytes, int]], each: int = 4000) -> list[tuple[bytes, int]]:
+    """``labelled`` with made-up keys and key-like names between the texts around its ordinary pieces.
+
+    The known formats are few; these teach what a key of any other format looks like.
+    Without ordinary pieces nothing is added.
+    """
+    rng = random.Random(17)
+    around = [x.decode("ascii", "replace") for x, y in labelled if not y]
+    words = sorted({w for x in around for w in re.findall("[A-Za-z]{3,14}", x)})
+    out = list(labelled)
+    for label in (0, 1) if words else ():
+        for _ in range(each):
+            middle = _key(rng) if label else _name(rng, words)
+            before = rng.choice(around)[:BEFORE] + rng.choice(("", "", rng.choice(words) + rng.choice("/=.-_")))
+            text = f"{before}{middle} {rng.choice(around)[:BEFORE]}"
+            out.append((context(text, rng.choice(pieces(len(before), len(before) + len(middle)))), label))
+    rng.shuffle(out)
+    return out
+
+
 def labelled_candidates(docs: DataFrame, most: int = 2000) -> list[tuple[bytes, int]]:
     """At most ``most`` pieces of candidates that match a known format, and as many of ordinary text.
 
@@ -208,7 +261,7 @@ def find_secrets(docs: DataFrame, net: Network) -> DataFrame:
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers and places of the secrets in every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = find_secrets(docs, train(labelled_candidates(docs)))
+    found = find_secrets(docs, train(practice(labelled_candidates(docs))))
 
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
