@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from regiondex.llm.bpe import encode_and_decode
 from regiondex.llm.decontamination import decontaminate
 from regiondex.llm.near_duplicates import near_duplicates
-from regiondex.llm.pseudonyms import pseudonymize
+from regiondex.llm.pseudonyms import pseudonymize, secret_key
 from regiondex.llm.quality_rules import apply_quality_rules
 from regiondex.llm.storage import stored
 
 
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that ``verdicts`` (doc_id, kept) keeps."""
+    """The documents of which ``verdicts`` (doc_id, kept) keeps every row.
+
+    Rows that share a doc_id go or stay together. Those without one can't be told
+    apart and stay.
+    """
     rejected = verdicts.where("not kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
@@ -43,8 +47,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data and n_chars to match."""
-    clean = pseudonymize(docs, key="regiondex").drop("n_replaced")
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    clean = pseudonymize(docs.select(F.struct("*").alias("row"), "text"), secret_key(spark))
+    own = ("text", "n_chars")
+    return clean.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in own), "text",
+                        F.length("text").cast("long").alias("n_chars")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
