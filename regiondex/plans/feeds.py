@@ -12,38 +12,24 @@ from pyspark.sql import functions as F
 from regiondex.plans.common import catalog, labor_records, observations, tables
 from regiondex.sources.catalog import distinct_members
 from regiondex.sources.labor import page_audit, quarantined_records
-from regiondex.sources.payroll import latest_snapshots, response_audit, unparsed_points_by_series
+from regiondex.sources.payroll import response_audit, series_arrivals, unparsed_points_by_series
 
 
-def arrived_series(results: DataFrame) -> DataFrame:
-    """Series named by at least one row with data (the series that have a snapshot).
-
-    Taken from the same per-series aggregate as ingestion, so a plan that also
-    ingests shares that shuffle.
-    """
-    return latest_snapshots(results).select("series_id")
-
-
-def coverage_of_catalog(cat: DataFrame, results: DataFrame, obs: DataFrame) -> DataFrame:
+def coverage_of_catalog(cat: DataFrame, results: DataFrame) -> DataFrame:
     """Catalog series that never arrived, or arrived with no usable observation."""
-    arrived = arrived_series(results).withColumn("_arrived", F.lit(True))
-    observed = obs.select("series_id").distinct()
-    missing = cat.select("series_id", "area", "industry").join(observed, "series_id", "left_anti")
-    return (missing.join(arrived, "series_id", "left")
+    return (cat.select("series_id", "area", "industry").join(series_arrivals(results), "series_id", "left")
+            .where(~F.coalesce("observed", F.lit(False)))
             .select("series_id", "area", "industry",
-                    F.when(F.col("_arrived"), F.lit("empty")).otherwise(F.lit("never_arrived")).alias("coverage")))
+                    F.when(F.col("observed").isNotNull(), F.lit("empty")).otherwise(F.lit("never_arrived")).alias("coverage")))
 
 
-def coverage_of_members(members: DataFrame, cat: DataFrame, results: DataFrame, obs: DataFrame) -> DataFrame:
+def coverage_of_members(members: DataFrame, cat: DataFrame, results: DataFrame) -> DataFrame:
     """Region members with no observation, flagged by catalog and arrival."""
-    observed = obs.select("series_id").distinct()
-    silent = distinct_members(members).join(observed, "series_id", "left_anti")
     in_cat = cat.select("series_id").withColumn("in_catalog", F.lit(True))
-    arrived = arrived_series(results).withColumn("arrived", F.lit(True))
-    return (silent.join(in_cat, "series_id", "left").join(arrived, "series_id", "left")
-            .select("region", "series_id",
-                    F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
-                    F.coalesce("arrived", F.lit(False)).alias("arrived")))
+    return (distinct_members(members).join(series_arrivals(results), "series_id", "left")
+            .where(~F.coalesce("observed", F.lit(False))).join(in_cat, "series_id", "left")
+            .select("region", "series_id", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
+                    F.col("observed").isNotNull().alias("arrived")))
 
 
 def duplicate_area_months(records: DataFrame) -> DataFrame:
@@ -95,13 +81,13 @@ def clean_series_catalog(spark: SparkSession, root: str) -> DataFrame:
 def series_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Catalog series missing from the payroll feed or empty in it."""
     t = tables(spark, root)
-    return coverage_of_catalog(catalog(t), t.payroll_results, observations(t))
+    return coverage_of_catalog(catalog(t), t.payroll_results)
 
 
 def region_member_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Region members contributing no observations."""
     t = tables(spark, root)
-    return coverage_of_members(t.region_members, catalog(t), t.payroll_results, observations(t))
+    return coverage_of_members(t.region_members, catalog(t), t.payroll_results)
 
 
 def payroll_unparsed_points(spark: SparkSession, root: str) -> DataFrame:

@@ -54,20 +54,17 @@ def area_ratios(obs: DataFrame, cat: DataFrame, residents: DataFrame,
 def jobs_to_residents(kept: DataFrame, counties: DataFrame) -> DataFrame:
     """Area ratios plus pooled region totals (kept only when all four sums are > 0).
 
-    Each kept row is sent, by one explode, to its own area row and to the
-    total of every region listing its labour-force area; one aggregate then
-    forms both, so the kept rows are computed once. Totals are summed by side
-    (base or latest), as areas may end in different years; the greatest stands.
+    Each kept row counts for its own area and for every region that lists its
+    labour-force area. A listed area has one more row without a region, and the join
+    gives one to areas that no region lists; that row stands for the area itself. Totals
+    are summed by side (base or latest), as areas may end in different years; the
+    greatest stands.
     """
-    regions_of = (distinct_members(counties, "area_name")
-                  .groupBy("area_name").agg(F.collect_list("region").alias("_regions")))
-    targets = F.concat(
-        F.array(F.struct(F.col("region").alias("region"), F.lit(False).alias("is_total"))),
-        F.transform(F.coalesce(F.col("_regions"), F.array().cast("array<string>")),
-                    lambda r: F.struct(r.alias("region"), F.lit(True).alias("is_total"))))
-    routed = (kept.join(regions_of, kept["labor_area"] == regions_of["area_name"], "left")
-              .select(F.explode(targets).alias("_t"), "latest", "year", "jobs", "residents")
-              .select("_t.region", "_t.is_total", "latest", "year", "jobs", "residents"))
+    pairs = distinct_members(counties, "area_name").select(F.col("area_name").alias("labor_area"), F.col("region").alias("_in"))
+    own = pairs.select("labor_area", F.lit(None).cast("string").alias("_in")).distinct()
+    routed = (kept.join(pairs.unionByName(own), "labor_area", "left")
+              .select(F.coalesce("_in", "region").alias("region"), F.col("_in").isNotNull().alias("is_total"),
+                      "latest", "year", "jobs", "residents"))
     sums = (routed.groupBy("region", "is_total", "latest")
             .agg(F.max("year").alias("year"), as_jobs(F.sum("jobs")).alias("jobs"), F.sum("residents").alias("residents")))
     w = Window.partitionBy("region", "is_total")

@@ -132,6 +132,18 @@ def ingest_payroll(results: DataFrame) -> DataFrame:
     return observations_from_snapshots(latest_snapshots(results))
 
 
+def series_arrivals(results: DataFrame) -> DataFrame:
+    """(series_id, observed) of every series that arrived with data, in one pass.
+
+    ``observed`` tells whether its newest snapshot has any usable observation.
+    """
+    points = latest_snapshots(results).select("series_id", F.posexplode_outer("data").alias("pos", "p"))
+    first = (points.groupBy("series_id", point_date(F.col("p")).alias("date"))
+             .agg(F.min_by(parse_thousands_text(F.col("p.value")), "pos").alias("thousands")))
+    usable = F.col("date").isNotNull() & F.col("thousands").isNotNull()
+    return first.groupBy("series_id").agg(F.bool_or(usable).alias("observed"))
+
+
 def unparsed_points_by_series(results: DataFrame) -> DataFrame:
     """Per snapshot series: months kept and months dropped for an unparseable value.
 
@@ -150,23 +162,19 @@ def response_audit(results: DataFrame) -> DataFrame:
     Columns: response_id, fetched_at, status, failed, n_series, n_empty_series,
     n_points, n_unparsed.
     """
-    # Collapse repeated deliveries of one (response, series) first; copies are
-    # identical, so any one stands for all and the aggregate is partial.
-    per_series = (results
-                  .groupBy("response_id", "series_id")
-                  .agg(F.max("fetched_at").alias("fetched_at"),
-                       F.max("status").alias("status"),
-                       F.first("data", ignorenulls=True).alias("data")))
     points = F.filter("data", lambda p: F.coalesce(p["period"] != ANNUAL_PERIOD, F.lit(True)))
     unparsed = F.filter(points, lambda p: parse_thousands_text(p["value"]).isNull())
     has_series = F.col("series_id").isNotNull() & F.col("data").isNotNull()
-    per_series = per_series.select(
-        "response_id", "fetched_at", "status",
-        F.col("data").isNotNull().alias("has_data"),
-        has_series.alias("has_series"),
+    # The arrays are counted where they lie; only numbers are shuffled. Repeated
+    # deliveries of one response and series are copies, so the greatest stands for all.
+    counted = results.select(
+        "response_id", "series_id", "fetched_at", "status",
+        F.col("data").isNotNull().alias("has_data"), has_series.alias("has_series"),
         F.when(has_series, F.size("data") == 0).alias("is_empty"),
         F.when(has_series, F.size(points)).alias("n_points"),
         F.when(has_series, F.size(unparsed)).alias("n_unparsed"))
+    per_series = counted.groupBy("response_id", "series_id").agg(
+        *[F.max(c).alias(c) for c in counted.columns if c not in ("response_id", "series_id")])
     return (per_series.groupBy("response_id")
             .agg(F.max("fetched_at").alias("fetched_at"),
                  F.max("status").alias("status"),
