@@ -6,10 +6,11 @@ import inspect
 
 import pytest
 
-from regiondex.plans import feeds, housing, industry, labor, publish, ratios, regions, series
+from regiondex.plans import (feeds, housing, industry, labor, ratios, recovery, regions, scorecard, series,
+                             structure)
 from tests.conftest import data_dir
 
-MODULES = (feeds, housing, industry, labor, ratios, regions, series)
+MODULES = (feeds, housing, industry, labor, ratios, recovery, regions, scorecard, series, structure)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -40,5 +41,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "message" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_publish_module_has_jobs():
-    assert callable(publish.build_indicator_tables)
+def test_coverage_reads_the_feed_once(spark):
+    for job in (feeds.series_coverage_report, feeds.region_member_coverage):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("payroll_results.parquet") == 1
