@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiondex.llm.storage import discard, new_folder, written
+from regiondex.llm.storage import new_folder, written
+from regiondex.sources.folders import remove_own
 
 #: Components beyond this size are set to it; squared distances then fit a 64-bit integer.
 LARGEST = 1 << 27
@@ -153,7 +154,7 @@ def cluster_vectors(vectors: DataFrame, k: int = 40, rounds: int = 5, components
         nearer = nearer_by(centroids, radii, new)
         earlier, path, centroids = path, new_folder(spark, "clusters"), new
         state = written(_assigned(state, centroids, nearer), path)
-        discard(spark, earlier)
+        remove_own(spark, earlier)
     own = state.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia")).collect()
     total = sum(2**63 if r["cluster_inertia"] is None else r["cluster_inertia"] for r in own)
     rows = [(r["cluster"], r["cluster_inertia"], total if total < 2**63 else None,
