@@ -25,7 +25,8 @@ def _header_line(spark: SparkSession, path: str) -> str | None:
 
 
 def detect_delimiter(header: str) -> str:
-    """The candidate delimiter that occurs most often in a header line."""
+    """The candidate delimiter that occurs most often in a header line, outside quotes."""
+    header = re.sub(r'"[^"]*"', "", header)
     counts = [(header.count(d), -i, d) for i, d in enumerate(CANDIDATE_DELIMITERS)]
     best = max(counts)
     return best[2] if best[0] > 0 else ","
@@ -60,15 +61,35 @@ def normalise_header(name: str, style: str = "snake") -> str:
     return re.sub(r"[^0-9a-z]+", "_", cleaned.lower()).strip("_")
 
 
+class MissingColumnsError(ValueError):
+    """Input lacks required columns; ``missing`` names them."""
+
+    def __init__(self, missing: list[str], columns: list[str]) -> None:
+        super().__init__(f"input lacks required columns {missing}; has {columns}")
+        self.missing = missing
+
+
 def conform_columns(df: DataFrame, required: Sequence[str] = (), rename: dict[str, str] | None = None,
                     style: str = "snake") -> DataFrame:
-    """Normalise headers, apply renames and reject input lacking required columns."""
-    out = df.toDF(*[normalise_header(c, style) for c in df.columns])
+    """Normalise headers, apply renames and reject input lacking required columns.
+
+    With the style "required", only the first header that matches each required
+    column is normalised; all others stay as written.
+    """
+    if style == "required":
+        first = {normalise_header(c): i for i, c in reversed(list(enumerate(df.columns)))}
+        names = list(df.columns)
+        for column in required:
+            if column in first:
+                names[first[column]] = column
+        out = df.toDF(*names)
+    else:
+        out = df.toDF(*[normalise_header(c, style) for c in df.columns])
     if rename:
         out = out.withColumnsRenamed({k: v for k, v in rename.items() if k in out.columns})
     missing = [c for c in required if c not in out.columns]
     if missing:
-        raise ValueError(f"input lacks required columns {missing}; has {out.columns}")
+        raise MissingColumnsError(missing, out.columns)
     return out
 
 
