@@ -40,7 +40,7 @@ def required_columns(indicator: str) -> list[str]:
 def indicator_rows(indicator: str, cells: DataFrame) -> DataFrame:
     """(indicator, area, period, value) of one file's text cells.
 
-    Cells that don't read as a finite number and areas without a name give no row; of
+    Cells that don't read as a finite number, unreadable years and areas without a name give no row; of
     a repeated area and period the greatest value stays.
     """
     cells = conform_columns(cells, required_columns(indicator), style="required")
@@ -53,7 +53,7 @@ def indicator_rows(indicator: str, cells: DataFrame) -> DataFrame:
                              *[parse_double(F.col(column)).alias(period) for column, period in periods.items()])
         rows = named.where("area != ''").unpivot("area", [F.col(f"`{p}`") for p in periods.values()], "period", "value")
     finite = F.abs("value") < F.lit(float("inf"))
-    return (rows.where(finite).groupBy(F.lit(indicator).alias("indicator"), "area", "period")
+    return (rows.where(finite & F.col("period").isNotNull()).groupBy(F.lit(indicator).alias("indicator"), "area", "period")
             .agg(F.max("value").alias("value")))
 
 
