@@ -1,7 +1,7 @@
-"""A membership filter of fixed size over 64-bit hashes.
+"""A membership filter of bounded size over 64-bit hashes.
 
-Spark builds the bitmap; only its bits reach the driver, so its size is set by
-``log2_bits`` and never by the data. A filter says "no" only when a hash is
+Spark builds the bitmap; only its bits reach the driver, 2**``log2_bits`` of them
+however many hashes there are. A filter says "no" only when a hash is
 surely absent: a fuller filter lets more rows through to the exact join that
 follows it, but loses none.
 """
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 _BITMAP = 32768  # bits of one bitmap_construct_agg result
 
 
+def filter_size(count: int, largest: int = 30) -> int:
+    """log2_bits for ``count`` hashes: 32 bits or more for each, up to 2**largest (128 MB)."""
+    return min(largest, max(20, (32 * count).bit_length()))
+
+
 class HashFilter:
     """Bits of the hashes in one DataFrame column; two bits for each hash."""
 
