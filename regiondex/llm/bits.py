@@ -27,7 +27,7 @@ class HashFilter:
         self.bits, self.log2_bits = bits, log2_bits
 
     @classmethod
-    def of(cls, hashes: DataFrame, column: str, log2_bits: int = 25) -> HashFilter:
+    def of(cls, hashes: DataFrame, column: str, log2_bits: int) -> HashFilter:
         """log2_bits: 2**25 bits are 4 MB on the driver and in each Python worker."""
         mask = (1 << log2_bits) - 1
         slots = hashes.select(F.explode(F.array(

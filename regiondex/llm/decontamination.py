@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiondex.llm.bits import HashFilter
+from regiondex.llm.bits import HashFilter, filter_size
 from regiondex.llm.storage import stored
 from regiondex.llm.words import U64, column_words, mix, powers, signed
 
@@ -97,7 +97,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, stretch: int = 16, perce
         _item_seeds, "item_id long, item array<long>, seeds array<long>, at array<int>"), "items")
     seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select(
         F.col("s.seeds").alias("hash"), "item_id", F.col("s.at").alias("item_at"))
-    known = HashFilter.of(seeds, "hash")
+    known = HashFilter.of(seeds, "hash", log2_bits=filter_size(seeds.count()))
     lengths = items.select(F.least(F.size("item"), F.lit(LONG_ITEM)).alias("n")).distinct().collect()
     masks = [mask for r in sorted(lengths) for mask in item_masks(r.n)]
     span = max(map(len, masks), default=0)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiondex.llm.bits import HashFilter
+from regiondex.llm.bits import HashFilter, filter_size
 from regiondex.llm.components import connected_components
 from regiondex.llm.storage import cut, stored
 from regiondex.llm.words import U64, Words, column_words, mix, signed
@@ -119,7 +119,7 @@ def buckets(sets: DataFrame, side: int) -> DataFrame:
 def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(doc, shingles) of the wanted documents; shingles as sorted 64-bit values."""
     wanted = wanted.select(F.col("doc"), F.xxhash64("doc").alias("h"))
-    maybe = HashFilter.of(wanted, "h")
+    maybe = HashFilter.of(wanted, "h", log2_bits=filter_size(wanted.count()))
     chosen = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("h")).where("doc_id is not null")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
