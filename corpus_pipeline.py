@@ -17,7 +17,8 @@ from regiondex.llm.decontamination import decontaminate
 from regiondex.llm.near_duplicates import near_duplicates
 from regiondex.llm.pseudonyms import pseudonymize, secret_key
 from regiondex.llm.quality_rules import apply_quality_rules
-from regiondex.llm.storage import stored
+from regiondex.llm.storage import new_folder, temporary_tables, written
+from regiondex.sources.folders import remove_own
 
 
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -69,8 +70,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+    """Apply all stages to the documents of a folder.
+
+    Only the last stage's table stays; each other one goes once the next is written.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    earlier = None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = new_folder(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = written(stage(spark, docs, folder), path)
+        if earlier:
+            remove_own(spark, earlier)
+        earlier = path
     return docs
