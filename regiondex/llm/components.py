@@ -9,6 +9,20 @@ from regiondex.llm.storage import cut
 
 #: Rows that a task of a step handles at least; small tables then need few tasks and files.
 TASK_ROWS = 100_000
+#: A node with more than one in so many of all links is a hub; there can only be a few thousand hubs.
+HUBS = 1000
+
+
+def _with_least(links: DataFrame, least: DataFrame, count: int) -> DataFrame:
+    """``links`` (hi, lo) with m, which ``least`` (node, m, n) holds for hi.
+
+    The links of one hub may be most of the table, so they stay where they are and
+    the hubs' rows are sent to them. Only the links of other nodes are dealt by node.
+    """
+    hubs = F.broadcast(least.where(F.col("n") * HUBS > count).drop("n"))
+    others = least.where(F.col("n") * HUBS <= count).drop("n")
+    met = F.col("hi") == F.col("node")
+    return links.join(hubs, met).unionByName(links.join(hubs, met, "left_anti").join(others, met))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,27 +30,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: each node's larger neighbours,
     then its smaller ones, are linked to the smallest neighbour. Long chains
-    shrink by half or more a step, and no node's neighbours are ever collected.
+    shrink by half or more a step, and no node's neighbours are ever collected
+    or sent to one task, however many they are.
     """
     links = cut(edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                 .where("hi > lo").distinct())
-    state, tasks = None, 1 + links.count() // TASK_ROWS
+    state, count = None, links.count()
+    tasks = 1 + count // TASK_ROWS
     while True:
         both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-        least = both.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
-        least = least.select("node", F.least("node", "m").alias("m"))
-        large = (both.where("lo > hi").join(least, both.hi == least.node)
+        least = both.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"), F.count("*").alias("n"))
+        least = least.select("node", F.least("node", "m").alias("m"), "n")
+        large = (_with_least(both.where("lo > hi"), least, count)
                  .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
         large = large.unionByName(least.where("m < node").select(F.col("node").alias("hi"), F.col("m").alias("lo")))
         large = large.coalesce(tasks).distinct().coalesce(tasks)
-        least = large.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
-        small = (large.join(least, large.hi == least.node).where("lo > m")
+        least = large.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"), F.count("*").alias("n"))
+        small = (_with_least(large, least, count).where("lo > m")
                  .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
         small = small.unionByName(least.select(F.col("node").alias("hi"), F.col("m").alias("lo")))
         links = cut(small.coalesce(tasks).distinct().coalesce(tasks))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if now == state:
             break
-        state = now
+        state, count = now, now[0]
     roots = links.groupBy("lo").count().select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
