@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiondex.llm.storage import cut
 
 #: Rows that a task of a step handles at least; small tables then need few tasks and files.
 TASK_ROWS = 100_000
-#: A node with more than one in so many of all links is a hub; there can only be a few thousand hubs.
-HUBS = 1000
+#: Parts over which a node's links are dealt at least.
+PARTS = 64
 
 
-def _with_least(links: DataFrame, least: DataFrame, count: int) -> DataFrame:
-    """``links`` (hi, lo) with m, which ``least`` (node, m, n) holds for hi.
+def _with_least(links: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """``links`` (hi, lo) with m, the least of hi and its neighbours; and the (node, m) alone, with repeats.
 
-    The links of one hub may be most of the table, so they stay where they are and
-    the hubs' rows are sent to them. Only the links of other nodes are dealt by node.
+    A node's links are dealt over ``parts`` keys, as one node may have most of
+    them. Only the least neighbour of each part is compared in one place.
     """
-    hubs = F.broadcast(least.where(F.col("n") * HUBS > count).drop("n"))
-    others = least.where(F.col("n") * HUBS <= count).drop("n")
-    met = F.col("hi") == F.col("node")
-    return links.join(hubs, met).unionByName(links.join(hubs, met, "left_anti").join(others, met))
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("lo"), F.lit(parts)))
+    least = dealt.groupBy("hi", "part").agg(F.min("lo").alias("m"))
+    least = least.withColumn("m", F.least("hi", F.min("m").over(Window.partitionBy("hi"))))
+    return dealt.join(least, ["hi", "part"]), least.select(F.col("hi").alias("node"), "m")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,24 +35,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = cut(edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                 .where("hi > lo").distinct())
-    state, count = None, links.count()
-    tasks = 1 + count // TASK_ROWS
+    state, tasks = None, 1 + links.count() // TASK_ROWS
+    parts = max(PARTS, tasks)
     while True:
         both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-        least = both.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"), F.count("*").alias("n"))
-        least = least.select("node", F.least("node", "m").alias("m"), "n")
-        large = (_with_least(both.where("lo > hi"), least, count)
-                 .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+        near, least = _with_least(both, parts)
+        large = near.where("lo > hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         large = large.unionByName(least.where("m < node").select(F.col("node").alias("hi"), F.col("m").alias("lo")))
         large = large.coalesce(tasks).distinct().coalesce(tasks)
-        least = large.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"), F.count("*").alias("n"))
-        small = (_with_least(large, least, count).where("lo > m")
-                 .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+        near, least = _with_least(large, parts)
+        small = near.where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         small = small.unionByName(least.select(F.col("node").alias("hi"), F.col("m").alias("lo")))
         links = cut(small.coalesce(tasks).distinct().coalesce(tasks))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if now == state:
             break
-        state, count = now, now[0]
+        state = now
     roots = links.groupBy("lo").count().select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
