@@ -97,7 +97,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, stretch: int = 16, perce
         _item_seeds, "item_id long, item array<long>, seeds array<long>, at array<int>"), "items")
     seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select(
         F.col("s.seeds").alias("hash"), "item_id", F.col("s.at").alias("item_at"))
-    known = HashFilter.of(seeds, "hash", log2_bits=filter_size(seeds.count()))
+    # Each word of a document is looked up once for every mask, so the filter must be sparse: 512 bits or more a seed.
+    known = HashFilter.of(seeds, "hash", log2_bits=filter_size(16 * seeds.count()))
     lengths = items.select(F.least(F.size("item"), F.lit(LONG_ITEM)).alias("n")).distinct().collect()
     masks = [mask for r in sorted(lengths) for mask in item_masks(r.n)]
     span = max(map(len, masks), default=0)
