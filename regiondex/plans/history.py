@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regiondex.functions.columns import as_jobs, thousands_to_units
+from regiondex.functions.columns import as_jobs
 from regiondex.plans.common import tables
 from regiondex.plans.publish import publish_location
-from regiondex.sources.payroll import snapshot_points, usable_rows
+from regiondex.sources.payroll import exact_values, explode_months, read_months, usable_rows
 from regiondex.sources.publish import parquet_path, write_parquet
 
 
@@ -33,10 +33,10 @@ def observation_history(results: DataFrame) -> DataFrame:
     fetches = (rows.select("series_id", "fetched_at").distinct()
                .withColumn("before", F.lag("fetched_at").over(Window.partitionBy("series_id").orderBy("fetched_at")))
                .withColumn("after", F.lead("fetched_at").over(Window.partitionBy("series_id").orderBy("fetched_at"))))
-    snapshots = rows.groupBy("series_id", "fetched_at").agg(F.max_by("data", "response_id").alias("data"))
-    points = (snapshot_points(snapshots, version=("fetched_at",)).where(F.col("thousands").isNotNull())
-              .join(fetches, ["series_id", "fetched_at"])
-              .select("series_id", "date", "fetched_at", "before", "after", thousands_to_units(F.col("thousands")).alias("value")))
+    snapshots = read_months(rows).groupBy("series_id", "fetched_at").agg(F.max_by("months", "response_id").alias("months"))
+    # There are as many fetch times as landed rows, too many to send to every task.
+    timed = snapshots.join(fetches.hint("shuffle_hash"), ["series_id", "fetched_at"])
+    points = exact_values(explode_months(timed), keep=("fetched_at", "before", "after"))
     month = Window.partitionBy("series_id", "date").orderBy("fetched_at")
     goes_on = (F.lag("fetched_at").over(month) == F.col("before")) & (F.lag("value").over(month) == F.col("value"))
     runs = (points.withColumn("new", F.when(goes_on, 0).otherwise(1))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
-from regiondex.plans import (feeds, housing, industry, labor, ratios, recovery, regions, scorecard, series,
+from regiondex.plans import (feeds, history, housing, industry, labor, ratios, recovery, regions, scorecard, series,
                              structure)
+from regiondex.plans.common import catalog, labor_records, observations, tables
 from tests.conftest import data_dir
 
 MODULES = (feeds, housing, industry, labor, ratios, recovery, regions, scorecard, series, structure)
@@ -45,3 +47,12 @@ def test_coverage_reads_the_feed_once(spark):
     for job in (feeds.series_coverage_report, feeds.region_member_coverage):
         plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("payroll_results.parquet") == 1
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_sends_no_fetch_times_to_every_task(spark):
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/payroll_results.parquet")
+    assert "Broadcast" not in executed_plan(history.observation_history(feed))
