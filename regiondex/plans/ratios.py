@@ -36,7 +36,7 @@ def area_ratios(obs: DataFrame, cat: DataFrame, residents: DataFrame,
     areas = cat.where(F.col("labor_area").isNotNull()).select("series_id", F.col("area").alias("region"),
                                                                "labor_area")
     per_series = Window.partitionBy("series_id")
-    rows = (obs.join(areas, "series_id")
+    rows = (obs.join(areas.hint("shuffle_hash"), "series_id")
             .withColumn("_latest", F.max("date").over(per_series))
             .where((F.col("date") == F.col("_latest"))
                    | (F.col("date") == F.make_date(F.lit(base_year), F.month("_latest"), F.lit(1))))
@@ -44,7 +44,8 @@ def area_ratios(obs: DataFrame, cat: DataFrame, residents: DataFrame,
                     F.when(F.col("date") == F.col("_latest"), F.year("date")).otherwise(F.lit(base_year))
                     .alias("year"), F.col("value").alias("jobs")))
     res = residents.select(F.col("area_name").alias("labor_area"), "date", F.col("employment").alias("residents"))
-    joined = rows.join(res, ["labor_area", "date"], "left")
+    # Residents have a row per area and month, too many to send to every task.
+    joined = rows.join(res.hint("shuffle_hash"), ["labor_area", "date"], "left")
     ok = F.col("jobs").isNotNull() & F.col("residents").isNotNull() & (F.col("residents") > 0)
     return (joined.withColumn("_ok", F.count_if(ok).over(per_series))
             .where(F.col("_ok") == 2)

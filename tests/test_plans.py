@@ -56,3 +56,9 @@ def executed_plan(df):
 def test_history_sends_no_fetch_times_to_every_task(spark):
     feed = spark.read.parquet(f"{data_dir('sf0.001')}/payroll_results.parquet")
     assert "Broadcast" not in executed_plan(history.observation_history(feed))
+
+
+def test_ratios_send_no_residents_to_every_task(spark):
+    t = tables(spark, data_dir("sf0.001"))
+    residents = ratios.residents_by_month(labor_records(t))
+    assert "Broadcast" not in executed_plan(ratios.area_ratios(observations(t), catalog(t), residents))
