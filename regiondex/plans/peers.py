@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regiondex.constants import ANCHOR, NATION, TOTAL_NONFARM
 from regiondex.functions.columns import index_to
-from regiondex.plans.common import catalog, observations, tables
+from regiondex.plans.common import catalog, tables
 from regiondex.plans.structure import area_industry_jobs
 from regiondex.session import checkpoint_dir
 
@@ -98,5 +98,5 @@ def peer_areas(spark: SparkSession, root: str) -> DataFrame:
     listed = series.where((F.col("area") == NATION) & (F.col("industry") != TOTAL_NONFARM)).select("industry").distinct()
     industries = sorted(row["industry"] for row in listed.collect())
     checkpoint_dir(spark)
-    mixes = area_mixes(area_industry_jobs(observations(t), series), industries).checkpoint()
+    mixes = area_mixes(area_industry_jobs(t), industries).checkpoint()
     return compare_growth(nearest_mixes(mixes), mixes)

@@ -16,12 +16,13 @@ from regiondex.constants import ANCHOR, NATION, TOTAL_NONFARM
 from regiondex.functions.columns import as_jobs
 from regiondex.operators.periods import sum_by_category
 from regiondex.plans.common import catalog, observations, tables
+from regiondex.session import Tables
+from regiondex.sources.payroll import ingest_by_area
 
 
-def area_industry_jobs(obs: DataFrame, cat: DataFrame) -> DataFrame:
+def area_industry_jobs(t: Tables) -> DataFrame:
     """(area, industry, date, value) of all catalogued series, all-industry totals included."""
-    panel = obs.join(cat.select("series_id", "area", "industry"), "series_id")
-    return sum_by_category(panel, ["area", "industry"])
+    return sum_by_category(ingest_by_area(t.payroll_results, catalog(t)), ["area", "industry"])
 
 
 def nation_jobs(jobs: DataFrame, nation: str = NATION) -> DataFrame:
@@ -42,7 +43,8 @@ def shift_share(jobs: DataFrame, nation: str = NATION, anchor: dt.date = ANCHOR)
     """
     local = jobs.where((F.col("area") != nation) & (F.col("industry") != TOTAL_NONFARM))
     levels = F.struct(F.col("value").alias("own"), F.col("nation_jobs").alias("industry"), F.col("nation_total").alias("total"))
-    ends = (local.join(nation_jobs(jobs, nation), ["industry", "date"])
+    # Named as the side to send out: by their estimated sizes the areas' rows could be taken for the smaller side.
+    ends = (local.join(F.broadcast(nation_jobs(jobs, nation)), ["industry", "date"])
             .groupBy(F.col("area").alias("region"), "industry")
             .agg(F.max("date").alias("latest_date"), F.max_by(levels, "date").alias("last"),
                  F.max(F.when(F.col("date") == F.lit(anchor), levels)).alias("first"))
@@ -111,19 +113,14 @@ def seasonally_adjusted(panel: DataFrame, keys: list[str]) -> DataFrame:
 
 # Table-folder jobs ---------------------------------------------------------
 
-def _jobs(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
-    return area_industry_jobs(observations(t), catalog(t))
-
-
 def shift_share_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Job change since February 2020 by national growth, industry trend and local performance."""
-    return shift_share(_jobs(spark, root))
+    return shift_share(area_industry_jobs(tables(spark, root)))
 
 
 def industry_specialization(spark: SparkSession, root: str) -> DataFrame:
     """How strongly each area depends on each industry compared with the nation."""
-    return specialization(_jobs(spark, root))
+    return specialization(area_industry_jobs(tables(spark, root)))
 
 
 def seasonally_adjusted_industries(spark: SparkSession, root: str) -> DataFrame:

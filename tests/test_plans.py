@@ -62,3 +62,8 @@ def test_ratios_send_no_residents_to_every_task(spark):
     t = tables(spark, data_dir("sf0.001"))
     residents = ratios.residents_by_month(labor_records(t))
     assert "Broadcast" not in executed_plan(ratios.area_ratios(observations(t), catalog(t), residents))
+
+
+def test_only_the_nation_is_sent_to_every_task(spark):
+    for job in (structure.shift_share_analysis, structure.industry_specialization):
+        assert "BuildLeft" not in executed_plan(job(spark, data_dir("sf0.001")))
