@@ -66,12 +66,12 @@ def specialization(jobs: DataFrame, nation: str = NATION, anchor: dt.date = ANCH
 
     The last date with a quotient against the anchor month, ranked within the area.
     """
-    total = (jobs.where((F.col("industry") == TOTAL_NONFARM) & (F.col("value") > 0))
-             .select("area", "date", F.col("value").alias("area_total")))
+    total = F.max(F.when(F.col("industry") == TOTAL_NONFARM, F.col("value"))).over(Window.partitionBy("area", "date"))
     national = (nation_jobs(jobs, nation).where((F.col("nation_jobs") > 0) & (F.col("nation_total") > 0))
                 .select("industry", "date", (F.col("nation_jobs").cast("double") / F.col("nation_total").cast("double")).alias("nation_share")))
-    rows = (jobs.where((F.col("area") != nation) & (F.col("industry") != TOTAL_NONFARM))
-            .join(total, ["area", "date"]).join(national, ["industry", "date"])
+    rows = (jobs.where(F.col("area") != nation).withColumn("area_total", total)
+            .where((F.col("industry") != TOTAL_NONFARM) & (F.col("area_total") > 0))
+            .join(F.broadcast(national), ["industry", "date"])
             .withColumn("share", F.col("value").cast("double") / F.col("area_total").cast("double"))
             .withColumn("quotient", F.col("share") / F.col("nation_share")))
     ends = (rows.groupBy("area", "industry")

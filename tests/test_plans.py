@@ -67,3 +67,9 @@ def test_ratios_send_no_residents_to_every_task(spark):
 def test_only_the_nation_is_sent_to_every_task(spark):
     for job in (structure.shift_share_analysis, structure.industry_specialization):
         assert "BuildLeft" not in executed_plan(job(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job", [structure.industry_specialization], ids=lambda job: job.__name__)
+def test_months_of_an_area_are_summed_where_they_are(spark, job):
+    plan = executed_plan(job(spark, data_dir("sf0.001")))
+    assert not re.search(r"hashpartitioning\(area#\d+, industry#\d+, date#", plan)
