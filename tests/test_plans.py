@@ -69,7 +69,8 @@ def test_only_the_nation_is_sent_to_every_task(spark):
         assert "BuildLeft" not in executed_plan(job(spark, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("job", [structure.industry_specialization, industry.industry_recovery_area_timeframes], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [structure.industry_specialization, industry.derived_industry_series,
+                                 industry.industry_recovery_area_timeframes], ids=lambda job: job.__name__)
 def test_months_of_an_area_are_summed_where_they_are(spark, job):
     plan = executed_plan(job(spark, data_dir("sf0.001")))
     assert not re.search(r"hashpartitioning\(area#\d+, industry#\d+, date#", plan)
