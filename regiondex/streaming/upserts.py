@@ -105,6 +105,11 @@ class PayrollUpsert:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("series_id"), F.lit(self.buckets)).cast("int")
 
+    @staticmethod
+    def _dealt(rows: DataFrame) -> DataFrame:
+        """Up to 16 tasks share a bucket, so that none has to hold a whole one; each writes a file of it."""
+        return rows.repartition("bucket", F.pmod(F.hash("series_id"), F.lit(16)))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if is_committed(spark, self._marker("committed", batch_id)):
@@ -135,7 +140,7 @@ class PayrollUpsert:
         logged = spark.read.schema(_LOG).parquet(self.log_path).drop("batch_id", "bucket")
         snaps = latest_snapshots(logged).withColumn("bucket", self._bucket()).checkpoint(eager=True)
         table = observations_from_snapshots(snaps, keep=("fetched_at", "response_id", "bucket"))
-        table.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
+        self._dealt(table).write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
         (snaps.select("series_id", "fetched_at", "response_id", "bucket").repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path))
 
@@ -162,8 +167,7 @@ class PayrollUpsert:
         new_versions = (versions.where(in_touched).join(winners.select("series_id"), "series_id", "left_anti")
                         .unionByName(winners.select(*versions.columns)))
         # Lineage is cut before writing: the rewritten buckets are being read.
-        # One task per bucket writes one file per bucket.
-        merged = merged.repartition("bucket").checkpoint(eager=True)
+        merged = self._dealt(merged).checkpoint(eager=True)
         _write_partitions(merged, self.table_path, "bucket")
         _write_partitions(new_versions.repartition("bucket").checkpoint(eager=True), self.versions_path, "bucket")
         # A bucket whose series all became empty has no rows to overwrite it
