@@ -8,7 +8,9 @@ replayed with the same id and the same files, and finished ones are not.
 Payroll observations. A new snapshot of a series replaces all its months, so
 the table is bucketed by a hash of series_id and a batch rewrites only the
 buckets its winning snapshots fall in (dynamic partition overwrite); the
-rest of the table is not touched. Each batch first writes its snapshots to a
+rest of the table is not touched. Snapshots are kept as one row per series with
+its months as numbers; only these short rows are shuffled and merged, and the
+observations are written from them. Each batch first writes its snapshots to a
 log partition of its own, then marks itself started, merges, and marks itself
 committed. A batch found started but not committed was cut off mid-write, so
 the table is rebuilt from the log (the merge rule, newest version per series,
@@ -24,6 +26,8 @@ the final tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -33,7 +37,7 @@ from regiondex.schemas import LABOR_PAGES, PAYROLL_RESULTS
 from regiondex.sources.catalog import distinct_members
 from regiondex.sources.folders import names_in, remove_own
 from regiondex.sources.labor import RECORD_COLUMNS, one_per_record, page_records, typed_records
-from regiondex.sources.payroll import latest_snapshots, observations_from_snapshots
+from regiondex.sources.payroll import exact_values, explode_months, read_months, usable_rows
 from regiondex.sources.publish import is_committed
 
 # Buckets of the payroll table: a batch rewrites only the buckets it touches.
@@ -42,9 +46,10 @@ from regiondex.sources.publish import is_committed
 DEFAULT_BUCKETS = 16
 
 _TABLE = "series_id string, date date, value decimal(20,3), fetched_at timestamp, response_id bigint, bucket int"
-_VERSIONS = "series_id string, fetched_at timestamp, response_id bigint, bucket int"
-_LOG = (f"series_id string, fetched_at timestamp, response_id bigint, data {PAYROLL_RESULTS['data'].dataType.simpleString()}, "
-        "bucket int, batch_id int")
+_SNAPSHOTS = ("series_id string, fetched_at timestamp, response_id bigint, "
+              "months struct<date: array<date>, thousands: array<decimal(20,6)>>, bucket int")
+# Logs of earlier versions hold the landed points, ``data``, instead of the months.
+_LOG = f"{_SNAPSHOTS}, data {PAYROLL_RESULTS['data'].dataType.simpleString()}, batch_id int"
 _TOTALS = "region string, date date, value decimal(20,3), n_members int"
 
 
@@ -74,20 +79,28 @@ def _mark(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def _observations(snapshots: DataFrame) -> DataFrame:
+    return exact_values(explode_months(snapshots), keep=("fetched_at", "response_id", "bucket"))
+
+
+def _has_observations() -> F.Column:
+    return F.exists("months.thousands", lambda v: v.isNotNull())
+
+
 class PayrollUpsert:
     """Keeps an observations table current from landed payroll responses.
 
     Under ``out``: ``observations`` (series_id, date, value, fetched_at,
-    response_id, bucket), ``series_versions`` (the applied snapshot version of
-    every series, including those whose snapshot is empty), ``snapshot_log``
-    (the newest snapshot of each series per batch) and batch markers.
+    response_id, bucket), ``series_snapshots`` (the applied snapshot of every
+    series, including empty ones), ``snapshot_log`` (the snapshots of each batch)
+    and batch markers.
     """
 
     def __init__(self, out: str, buckets: int = DEFAULT_BUCKETS):
         self.out = out
         self.buckets = buckets
         self.table_path = f"{out}/observations"
-        self.versions_path = f"{out}/series_versions"
+        self.snapshots_path = f"{out}/series_snapshots"
         self.log_path = f"{out}/snapshot_log"
 
     def _check_buckets(self, spark: SparkSession) -> None:
@@ -106,83 +119,83 @@ class PayrollUpsert:
         return F.pmod(F.xxhash64("series_id"), F.lit(self.buckets)).cast("int")
 
     @staticmethod
-    def _dealt(rows: DataFrame) -> DataFrame:
-        """Up to 16 tasks share a bucket, so that none has to hold a whole one; each writes a file of it."""
-        return rows.repartition("bucket", F.pmod(F.hash("series_id"), F.lit(16)))
+    def _newest(snapshots: DataFrame) -> DataFrame:
+        """The newest snapshot of each series. Up to 16 tasks share a bucket, so that none has to hold a whole one."""
+        dealt = snapshots.withColumn("_share", F.pmod(F.hash("series_id"), F.lit(16))).repartition("bucket", "_share")
+        return (dealt.groupBy("bucket", "_share", "series_id")
+                .agg(F.max_by("months", _version()).alias("months"), F.max(_version()).alias("_v"))
+                .select("series_id", "_v.fetched_at", "_v.response_id", "months", "bucket"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if is_committed(spark, self._marker("committed", batch_id)):
             return
         self._check_buckets(spark)
-        snaps = latest_snapshots(batch).withColumn("bucket", self._bucket()).checkpoint(eager=True)
-        _write_partitions(snaps.withColumn("batch_id", F.lit(batch_id)), self.log_path, "batch_id")
+        logged = f"{self.log_path}/batch_id={batch_id}"
+        snaps = read_months(usable_rows(batch)).select("series_id", "fetched_at", "response_id", "months", self._bucket().alias("bucket"))
+        snaps.write.mode("overwrite").parquet(logged)
         interrupted = is_committed(spark, self._marker("started", batch_id))
-        table = _read_table(spark, self.table_path)
-        versions = _read_table(spark, self.versions_path)
+        stored = _read_table(spark, self.snapshots_path)
         _mark(spark, self._marker("started", batch_id))
-        if interrupted or (batch_id > 0 and (table is None or versions is None)):
-            self._rebuild(spark)
+        if interrupted or (batch_id > 0 and stored is None):
+            self._rebuild(spark, batch_id)
             self.rebuilt(spark, batch_id)
         else:
-            self._merge(spark, snaps, table, versions, batch_id)
+            self._merge(spark, spark.read.schema(_SNAPSHOTS).parquet(logged), stored, batch_id)
         _mark(spark, self._marker("committed", batch_id))
 
     def changing(self, spark: SparkSession, batch_id: int, old: DataFrame, new: DataFrame) -> None:
-        """Called before the observations ``old`` of some series give way to ``new``."""
+        """Called before the snapshots ``old`` of some buckets give way to ``new``."""
 
     def rebuilt(self, spark: SparkSession, batch_id: int) -> None:
         """Called after the whole table was written anew from the log."""
 
-    def _rebuild(self, spark: SparkSession) -> None:
-        """Rewrite the table and the versions from every logged snapshot."""
+    def _merged(self, spark: SparkSession, snapshots: DataFrame, batch_id: int) -> tuple[str, DataFrame]:
+        """The newest of ``snapshots``, stored aside, as the tables they come from are about to be replaced."""
+        path = f"{self.out}/merging/{batch_id}-{uuid.uuid4().hex[:8]}"
+        self._newest(snapshots).write.parquet(path)
+        return path, spark.read.schema(_SNAPSHOTS).parquet(path)
+
+    def _rebuild(self, spark: SparkSession, batch_id: int) -> None:
+        """Rewrite the table and the snapshots from every logged snapshot."""
         # Batches of failed responses alone log nothing, so the schema is given.
         logged = spark.read.schema(_LOG).parquet(self.log_path).drop("batch_id", "bucket")
-        snaps = latest_snapshots(logged).withColumn("bucket", self._bucket()).checkpoint(eager=True)
-        table = observations_from_snapshots(snaps, keep=("fetched_at", "response_id", "bucket"))
-        self._dealt(table).write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
-        (snaps.select("series_id", "fetched_at", "response_id", "bucket").repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path))
-
-    def _merge(self, spark: SparkSession, snaps: DataFrame, table: DataFrame | None,
-               versions: DataFrame | None, batch_id: int) -> None:
-        table = table if table is not None else spark.createDataFrame([], _TABLE)
-        versions = versions if versions is not None else spark.createDataFrame([], _VERSIONS)
-        current = versions.select("series_id", _version().alias("_applied"))
-        winners = (snaps.join(current, "series_id", "left")
-                   .where(F.col("_applied").isNull() | (_version() > F.col("_applied")))
-                   .drop("_applied")
-                   .checkpoint(eager=True))
-        # Only the buckets holding a winner are read and rewritten; the list
+        read = logged.where(F.col("months").isNotNull()).drop("data").unionByName(
+            read_months(logged.where(F.col("data").isNotNull()).drop("months")))
+        path, merged = self._merged(spark, read.withColumn("bucket", self._bucket()), batch_id)
+        _observations(merged).write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(self.snapshots_path)
+        remove_own(spark, path)
+
+    def _merge(self, spark: SparkSession, snaps: DataFrame, stored: DataFrame | None, batch_id: int) -> None:
+        stored = stored if stored is not None else spark.createDataFrame([], _SNAPSHOTS)
+        # Only the buckets holding a newer snapshot are read and rewritten; the list
         # has at most one entry per bucket.
-        touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
+        applied = stored.select("series_id", _version().alias("_applied"))
+        newer = (snaps.drop("months").join(applied, "series_id", "left")
+                 .where(F.col("_applied").isNull() | (_version() > F.col("_applied"))))
+        touched = [r["bucket"] for r in newer.select("bucket").distinct().collect()]
         if not touched:
             return
-        in_touched = F.col("bucket").isin(touched)
-        fresh = observations_from_snapshots(winners, keep=("fetched_at", "response_id", "bucket"))
-        self.changing(spark, batch_id, table.where(in_touched).join(winners.select("series_id"), "series_id", "left_semi"),
-                      fresh)
-        merged = (table.where(in_touched).join(winners.select("series_id"), "series_id", "left_anti")
-                  .unionByName(fresh.select(*table.columns)))
-        new_versions = (versions.where(in_touched).join(winners.select("series_id"), "series_id", "left_anti")
-                        .unionByName(winners.select(*versions.columns)))
-        # Lineage is cut before writing: the rewritten buckets are being read.
-        merged = self._dealt(merged).checkpoint(eager=True)
-        _write_partitions(merged, self.table_path, "bucket")
-        _write_partitions(new_versions.repartition("bucket").checkpoint(eager=True), self.versions_path, "bucket")
+        old = stored.where(F.col("bucket").isin(touched)).select(*snaps.columns)
+        path, merged = self._merged(spark, old.unionByName(snaps.where(F.col("bucket").isin(touched))), batch_id)
+        self.changing(spark, batch_id, old, merged)
+        _write_partitions(_observations(merged), self.table_path, "bucket")
+        _write_partitions(merged, self.snapshots_path, "bucket")
         # A bucket whose series all became empty has no rows to overwrite it
         # with, so its folder is replaced by an empty one.
-        emptied = set(touched) - {r["bucket"] for r in merged.select("bucket").distinct().collect()}
-        for bucket in sorted(emptied):
+        filled = {r["bucket"] for r in merged.where(_has_observations()).select("bucket").distinct().collect()}
+        for bucket in sorted(set(touched) - filled):
             (spark.createDataFrame([], _TABLE).drop("bucket")
              .write.mode("overwrite").parquet(f"{self.table_path}/bucket={bucket}"))
+        remove_own(spark, path)
 
 
 class RegionalTotalsUpsert(PayrollUpsert):
     """Keeps every region's monthly total current as payroll responses land.
 
-    A batch changes the totals by the difference between the observations that its
-    snapshots replace and those that they bring, so the other series aren't read.
+    A batch changes the totals by the difference between the members' observations in
+    the buckets that it rewrites, before and after, so the other buckets aren't read.
     Under ``out``, besides the observations: ``totals/<batch>``, each the whole table
     after a batch; the newest complete one counts. It is written before the
     observations change. So a batch that was cut off either finds both unchanged,
@@ -202,10 +215,9 @@ class RegionalTotalsUpsert(PayrollUpsert):
                 return spark.read.parquet(f"{path}/{number}")
         return spark.createDataFrame([], _TOTALS)
 
-    def _write(self, spark: SparkSession, batch_id: int, changes: DataFrame, earlier: DataFrame) -> None:
-        """``changes``: series_id, date, value and n, all signed."""
-        rows = changes.join(self.members, "series_id").select("region", "date", "value", F.col("n").alias("n_members"))
-        totals = (rows.unionByName(earlier).groupBy("region", "date")
+    def _write(self, spark: SparkSession, batch_id: int, changes: DataFrame) -> None:
+        """``changes``: region, date, value and n_members, signed where they are differences."""
+        totals = (changes.groupBy("region", "date")
                   .agg(as_jobs(F.sum("value")).alias("value"), F.sum("n_members").cast("int").alias("n_members"))
                   .where(F.col("n_members") > 0))
         path = f"{self.out}/totals/{batch_id:010d}"
@@ -214,21 +226,20 @@ class RegionalTotalsUpsert(PayrollUpsert):
             remove_own(spark, replaced)
         self.made = [path]
 
-    @staticmethod
-    def _signed(observations: DataFrame, sign: int) -> DataFrame:
-        """The observations, and a row without a date for each series that has any."""
-        rows = observations.select("series_id", "date", as_jobs(F.col("value") * sign).alias("value"), F.lit(sign).alias("n"))
-        series = observations.select("series_id").distinct()
-        return rows.unionByName(series.select("series_id", F.lit(None).cast("date").alias("date"),
-                                              as_jobs(F.lit(0)).alias("value"), F.lit(sign).alias("n")))
+    def _signed(self, snapshots: DataFrame, sign: int) -> DataFrame:
+        """The members' observations by region, and a row without a date for each member that has any."""
+        listed = snapshots.where(_has_observations()).join(self.members, "series_id").select("region", "months")
+        rows = exact_values(explode_months(listed.withColumn("series_id", F.lit(None))), keep=("region",))
+        members = listed.select("region", F.lit(None).cast("date").alias("date"), as_jobs(F.lit(0)).alias("value"))
+        return (rows.select("region", "date", as_jobs(F.col("value") * sign).alias("value")).unionByName(members)
+                .withColumn("n_members", F.lit(sign)))
 
     def changing(self, spark: SparkSession, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         changes = self._signed(old, -1).unionByName(self._signed(new, 1))
-        self._write(spark, batch_id, changes, self._stored(spark, before=batch_id))
+        self._write(spark, batch_id, changes.unionByName(self._stored(spark, before=batch_id)))
 
     def rebuilt(self, spark: SparkSession, batch_id: int) -> None:
-        table = spark.read.schema(_TABLE).parquet(self.table_path)
-        self._write(spark, batch_id, self._signed(table, 1), spark.createDataFrame([], _TOTALS))
+        self._write(spark, batch_id, self._signed(spark.read.schema(_SNAPSHOTS).parquet(self.snapshots_path), 1))
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """(region, date, value, n_members, n_expected) after the last batch."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -64,3 +65,18 @@ def test_totals_of_the_feed_match_one_computation(spark, tmp_path):
     feed.repartitionByRange(4, "landed_at").write.parquet(folders[0])
     found = upsert_totals(spark, folders[0], members, *folders[1:], max_files_per_trigger=2, buckets=4)
     assert rows(found) == rows(totals_with_expected(ingest_payroll(feed), members))
+
+
+def test_snapshots_are_kept_as_numbers(spark, tmp_path):
+    sink = PayrollUpsert(str(tmp_path), buckets=2)
+    sink(landed(spark, [(1, 5, "A", {"May": "1.5", "June": "-"}), (2, 6, "B", {})]), 0)
+    assert "data" not in spark.read.parquet(sink.log_path).columns
+    kept = spark.read.parquet(sink.snapshots_path).collect()
+    assert {r.series_id: r.months.thousands for r in kept} == {"A": [Decimal("1.5"), None], "B": []}
+    # A log of landed points, as earlier versions wrote it, counts when the table is rebuilt.
+    earlier = landed(spark, [(3, 7, "C", {"May": "4"})]).selectExpr("series_id", "fetched_at", "response_id", "data", "0 bucket")
+    earlier.write.parquet(f"{sink.log_path}/batch_id=1")
+    _mark(spark, sink._marker("started", 2))
+    sink(landed(spark, [(4, 8, "B", {"May": "2"})]), 2)
+    found = spark.read.parquet(sink.table_path).select("series_id", "value")
+    assert rows(found) == [("A", 1500), ("B", 2000), ("C", 4000)]
