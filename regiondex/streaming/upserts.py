@@ -50,6 +50,9 @@ _SNAPSHOTS = ("series_id string, fetched_at timestamp, response_id bigint, "
               "months struct<date: array<date>, thousands: array<decimal(20,6)>>, bucket int")
 # Logs of earlier versions hold the landed points, ``data``, instead of the months.
 _LOG = f"{_SNAPSHOTS}, data {PAYROLL_RESULTS['data'].dataType.simpleString()}, batch_id int"
+# Labour-force records that one task sorts to find copies.
+TASK_RECORDS = 200_000
+
 _TOTALS = "region string, date date, value decimal(20,3), n_members int"
 
 
@@ -263,12 +266,16 @@ class LaborUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        typed = one_per_record(typed_records(page_records(batch), keep_date_text=True)).checkpoint(eager=True)
+        records = page_records(batch)
+        # Dealt out before copies are sought, so that no task sorts all records of the pages it reads.
+        tasks = 1 + records.count() // TASK_RECORDS
+        dealt = typed_records(records, keep_date_text=True).repartition(tasks, "record_id")
+        typed = one_per_record(dealt).checkpoint(eager=True)
         bad = typed.where(F.col("date").isNull()).drop("date").withColumn("batch_id", F.lit(batch_id))
         good = typed.where(F.col("date").isNotNull()).select(*RECORD_COLUMNS)
         stored = _read_table(spark, self.table_path)
         if stored is not None:
-            earlier = stored.where(F.col("batch_id") < batch_id).select("record_id")
+            earlier = stored.where(F.col("batch_id") < batch_id).select("record_id").repartition(tasks, "record_id")
             good = good.join(earlier, "record_id", "left_anti")
         _write_partitions(good.withColumn("batch_id", F.lit(batch_id)), self.table_path, "batch_id")
         _write_partitions(bad, self.quarantine_path, "batch_id")

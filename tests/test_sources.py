@@ -187,3 +187,15 @@ def test_labor_sink_replay_rewrites_only_its_own_batch(spark, tmp_path):
     expected = ingest_labor(pages)
     assert table.count() == expected.count()
     assert table.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_labor_sink_deals_records_over_tasks(spark, tmp_path, monkeypatch):
+    from regiondex.streaming import upserts
+    monkeypatch.setattr(upserts, "TASK_RECORDS", 100)
+    pages = spark.read.schema(LABOR_PAGES).parquet(f"{data_dir('odd')}/labor_pages.parquet").coalesce(1)
+    sink = upserts.LaborUpsert(str(tmp_path / "out"))
+    sink(pages, 0)
+    assert len(list((tmp_path / "out" / "labor_force" / "batch_id=0").glob("*.parquet"))) > 1
+    sink(pages, 1)
+    table, expected = spark.read.parquet(sink.table_path).select(*ingest_labor(pages).columns), ingest_labor(pages)
+    assert table.exceptAll(expected).count() == expected.exceptAll(table).count() == 0
