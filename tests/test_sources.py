@@ -12,10 +12,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from regiondex.operators.periods import sum_by_category
 from regiondex.schemas import LABOR_PAGES, OBSERVATIONS, PAYROLL_RESULTS
 from regiondex.sources.files import conform_columns, read_indicator_csv, unpivot_annual
 from regiondex.sources.labor import ingest_labor, read_page_files
-from regiondex.sources.payroll import ingest_payroll, read_response_files
+from regiondex.sources.payroll import ingest_payroll, labelled_snapshots, observations_by_area, read_response_files
 from regiondex.sources.publish import csv_checksum, load_or_build, write_csv
 from regiondex.streaming.upserts import upsert_labor, upsert_payroll
 from tests.conftest import data_dir
@@ -199,3 +200,16 @@ def test_labor_sink_deals_records_over_tasks(spark, tmp_path, monkeypatch):
     sink(pages, 1)
     table, expected = spark.read.parquet(sink.table_path).select(*ingest_labor(pages).columns), ingest_labor(pages)
     assert table.exceptAll(expected).count() == expected.exceptAll(table).count() == 0
+
+
+def test_snapshots_are_grouped_by_area_before_their_months(spark):
+    # Made-up series; "X" isn't in the catalog.
+    feed = _payroll_rows(spark, [(1, T0, s, [_pt("2021", "May", "1"), _pt("2021", "June", "2")]) for s in "ABX"])
+    series = spark.createDataFrame([("A", "Ash", "Metro", "Arts"), ("B", "Ash", "Metro", "Arts")],
+                                   "series_id string, area string, area_type string, industry string")
+    snapshots = labelled_snapshots(feed, series)
+    assert sorted((r.series_id, r.area) for r in snapshots.collect()) == [("A", "Ash"), ("B", "Ash"), ("X", None)]
+    stored = snapshots.where("area is not null").localCheckpoint()
+    sums = sum_by_category(observations_by_area(stored), ["area", "industry"])
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r.value for r in sums.collect()) == [2000, 4000]
