@@ -23,7 +23,9 @@ from regiondex.plans.structure import area_industry_jobs
 from regiondex.session import checkpoint_dir
 
 #: Areas in a block; a task compares two blocks.
-BLOCK = 1024
+BLOCK = 4096
+#: Areas compared with a block at a time, few enough for their distances to stay in the processor's cache.
+ROWS = 32
 
 
 def area_mixes(jobs: DataFrame, industries: Sequence[str], nation: str = NATION, anchor: dt.date = ANCHOR) -> DataFrame:
@@ -44,6 +46,32 @@ def area_mixes(jobs: DataFrame, industries: Sequence[str], nation: str = NATION,
     return areas.select("area", F.array(*shares).alias("mix"), "totals")
 
 
+def nearest_rows(mixes: np.ndarray, others: np.ndarray, count: int, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of ``mixes``, row of ``others`` and distance of the ``count`` nearest others to each mix; ties go to the first.
+
+    With ``same``, both are the same areas, and none is its own peer.
+    """
+    count = min(count, len(others) - same)
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    shares = np.ascontiguousarray(others.T)
+    for start in range(0, len(mixes) if count > 0 else 0, ROWS):
+        part = mixes[start:start + ROWS]
+        distance, step = np.zeros((len(part), len(others))), np.empty((len(part), len(others)))
+        for own, other in zip(part.T, shares, strict=True):
+            np.subtract(own[:, None], other, out=step)
+            distance += np.abs(step, out=step)
+        distance = np.round(distance / 2, 9)
+        if same:
+            distance[np.arange(len(part)), start + np.arange(len(part))] = np.inf
+        row, col = np.nonzero(distance <= np.partition(distance, count - 1, axis=1)[:, count - 1:count])
+        order = np.lexsort((col, distance[row, col], row))
+        row, col = row[order], col[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < count
+        found.append((start + row[kept], col[kept], distance[row[kept], col[kept]]))
+    row, col, distance = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    return row, col, distance
+
+
 def nearest_mixes(mixes: DataFrame, count: int = 10) -> DataFrame:
     """(area, peer, distance, rank): the ``count`` areas whose mix is nearest to each area's.
 
@@ -53,25 +81,23 @@ def nearest_mixes(mixes: DataFrame, count: int = 10) -> DataFrame:
     blocks = 1 + mixes.count() // BLOCK
     own = F.pmod(F.xxhash64("area"), F.lit(blocks))
     dealt = (mixes.select("area", "mix", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
-             .select("area", "mix", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+             .select("area", "mix", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("area")
-        names = table.column("area").combine_chunks()
+        names, own = table.column("area").combine_chunks(), table.column("own").to_numpy()
         mix = np.array(table.column("mix").to_pylist(), dtype=float).reshape(len(names), -1)
-        distance = np.zeros((len(names), len(names)))
-        for share in mix.T:
-            distance += np.abs(share[:, None] - share)
-        distance = np.round(distance / 2, 9)
-        np.fill_diagonal(distance, np.inf)
-        best = np.argsort(distance, axis=1, kind="stable")[:, :min(count, len(names) - 1)]
-        area = np.repeat(np.arange(len(names)), best.shape[1])
-        return pa.table({"area": names.take(pa.array(area)), "peer": names.take(pa.array(best.ravel())),
-                         "distance": distance[area, best.ravel()]})
-
-    # Two areas of one block meet in several pairs of blocks.
-    found = (dealt.groupBy("i", "j").applyInArrow(run, "area string, peer string, distance double")
-             .dropDuplicates(["area", "peer"]))
+        sides = [np.flatnonzero(own == block) for block in np.unique(own)]
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        # Areas of one block meet in its pair with itself only.
+        for of, among in [(sides[0], sides[0])] if i == j else [sides, sides[::-1]] if len(sides) == 2 else []:
+            row, col, distance = nearest_rows(mix[of], mix[among], count, same=i == j)
+            found.append((of[row], among[col], distance))
+        area, peer, distance = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        return pa.table({"area": names.take(pa.array(area)), "peer": names.take(pa.array(peer)), "distance": distance})
+
+    found = dealt.groupBy("i", "j").applyInArrow(run, "area string, peer string, distance double")
     nearest = Window.partitionBy("area").orderBy("distance", "peer")
     return found.withColumn("rank", F.row_number().over(nearest).cast("int")).where(F.col("rank") <= count)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from regiondex.plans import peers
@@ -55,3 +56,17 @@ def test_distances_are_the_same_both_ways(spark):
     both = [pair for pair in distance if pair[::-1] in distance]
     assert both and all(distance[a, b] == distance[b, a] for a, b in both)
     assert all(0 <= d < 2 for d in distance.values()) and all(a != b for a, b in distance)
+
+
+@pytest.mark.parametrize("same", [True, False])
+def test_nearest_rows_match_a_full_sort(same):
+    rng = np.random.default_rng(2)
+    mixes = rng.integers(0, 3, (90, 2)) / 4  # many ties
+    others = mixes if same else rng.integers(0, 3, (50, 2)) / 4
+    distance = np.abs(mixes[:, None] - others).sum(axis=2) / 2
+    if same:
+        np.fill_diagonal(distance, np.inf)
+    best = np.argsort(distance, axis=1, kind="stable")[:, :4]
+    row, col, found = peers.nearest_rows(mixes, others, 4, same)
+    assert row.tolist() == np.repeat(np.arange(90), 4).tolist() and col.tolist() == best.ravel().tolist()
+    assert found.tolist() == distance[row, col].tolist()
