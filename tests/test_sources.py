@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from regiondex.functions.columns import month_from_numeric
 from regiondex.operators.periods import sum_by_category
 from regiondex.schemas import LABOR_PAGES, OBSERVATIONS, PAYROLL_RESULTS
 from regiondex.sources.files import conform_columns, read_indicator_csv, unpivot_annual
@@ -213,3 +214,13 @@ def test_snapshots_are_grouped_by_area_before_their_months(spark):
     sums = sum_by_category(observations_by_area(stored), ["area", "industry"])
     assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(r.value for r in sums.collect()) == [2000, 4000]
+
+
+def test_month_texts_are_matched_once(spark):
+    texts = {"2/2020": "2020-02-01", "02/2020": "2020-02-01", " \t12/1999\n": "1999-12-01", "13/2020": None, "0/2020": None,
+             "2/0000": None, "2/20201": None, "2020-02-01": None, "1/1/2020": None, "2/2020\n3/2020": None, "": None, "today": None}
+    dated = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").withColumn("date", month_from_numeric(F.col("text")))
+    assert {r["text"]: r["date"] and str(r["date"]) for r in dated.collect()} == {**texts, None: None}
+    recent = dated.where(F.col("date") >= "2020-01-01").select("text")
+    plan = recent._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_") == 1
